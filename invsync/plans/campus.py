@@ -612,3 +612,68 @@ def standardize_hostnames(spark: SparkSession, base: str) -> DataFrame:
     a = inst.select(F.lit("instance").alias("kind"), "raw", short_hostname(strip_instance_port(F.col("raw"))).alias("name"))
     b = hosts.select(F.lit("hostname").alias("kind"), "raw", short_hostname(F.col("raw")).alias("name"))
     return a.unionByName(b)
+
+
+def link_parents(sites: DataFrame) -> DataFrame:
+    """One site per (source, id), the last record winning, with its parent id
+    when the parent exists in the same source (parents resolve before children)."""
+    s = last_per_key(
+        sites.select("source_url", "id", "page", "pos", "name", F.col("parentId").alias("parent_id")),
+        ["source_url", "id"], ["page", "pos"],
+    ).where(F.col("id").isNotNull()).drop("page", "pos")
+    known = s.select("source_url", F.col("id").alias("parent_id")).withColumn("_known", F.lit(True))
+    return s.join(known, ["source_url", "parent_id"], "left").withColumn(
+        "parent_id", F.when(F.col("_known"), F.col("parent_id"))
+    ).drop("_known")
+
+
+def walk_to_roots(linked: DataFrame, checkpoint: bool = False) -> DataFrame:
+    """Depth and top ancestor of every node by pointer jumping.
+
+    Each node tracks an ancestor ``cur`` and its distance.  In a round every
+    unfinished node looks at its ancestor: if the ancestor has finished, the
+    node finishes with the ancestor's root and summed depth; otherwise it
+    jumps to the ancestor's ancestor.  A chain of length d resolves in about
+    log2(d) rounds, each one equi-join.  Nodes on (or leading into) a parent
+    cycle never finish and get null depth and root.
+    """
+    key = ["source_url", "id"]
+    done0 = F.col("parent_id").isNull()
+    state = linked.select(
+        *key, "name",
+        F.col("parent_id").alias("cur"),
+        F.when(done0, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+        F.when(done0, F.col("id")).alias("root"),
+    )
+    n = linked.count()
+    for _ in range(max(1, n.bit_length() + 1)):
+        anc = state.select(
+            "source_url", F.col("id").alias("cur"), F.col("cur").alias("a_cur"),
+            F.col("dist").alias("a_dist"), F.col("root").alias("a_root"),
+        )
+        j = state.join(anc, ["source_url", "cur"], "left")
+        active = F.col("cur").isNotNull()
+        finishes = active & F.col("a_root").isNotNull()
+        state = j.select(
+            *key, "name",
+            F.when(finishes, F.lit(None).cast("string")).when(active, F.col("a_cur")).otherwise(F.col("cur")).alias("cur"),
+            F.when(active & F.col("a_dist").isNotNull(), F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
+            F.when(finishes, F.col("a_root")).otherwise(F.col("root")).alias("root"),
+        )
+        if checkpoint:
+            state = state.checkpoint()
+        if state.where(F.col("cur").isNotNull()).limit(1).count() == 0:
+            break
+    finished = F.col("root").isNotNull()
+    return state.select(
+        *key, "name",
+        F.when(finished, F.col("dist")).cast("int").alias("depth"),
+        F.when(finished, F.col("root")).alias("root"),
+    )
+
+
+def site_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Each campus site's depth and top ancestor, following parent links."""
+    linked = link_parents(records(spark, base, "sites"))
+    has_dir = bool(spark.sparkContext.getCheckpointDir())
+    return walk_to_roots(linked, checkpoint=has_dir)
