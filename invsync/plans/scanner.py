@@ -20,6 +20,21 @@ from invsync.sources.tables import read_table
 SEVERITY_NAMES = ["info", "low", "medium", "high", "critical"]
 
 
+def severity_name(level: Column) -> Column:
+    """Name of a severity level; null for anything outside 0 to 4."""
+    expr = None
+    for i, name in enumerate(SEVERITY_NAMES):
+        expr = F.when(level == i, F.lit(name)) if expr is None else expr.when(level == i, F.lit(name))
+    return expr
+
+
+def severity_level(name: Column) -> Column:
+    expr = None
+    for i, n in enumerate(SEVERITY_NAMES):
+        expr = F.when(name == n, F.lit(i)) if expr is None else expr.when(name == n, F.lit(i))
+    return expr
+
+
 def level_sum(arr: Column, level: int) -> Column:
     """Sum of ``count`` over entries of one level; nulls add nothing."""
     return F.aggregate(
@@ -54,7 +69,7 @@ def grade(findings: DataFrame) -> DataFrame:
     risk = F.lower("risk_factor")
     positive = F.filter(F.coalesce("counts_by_severity", F.array().cast("array<struct<level:int,count:int>>")), lambda x: x["count"] > 0)
     top = F.array_max(F.transform(F.filter(positive, lambda x: x["level"].between(0, 4)), lambda x: x["level"]))
-    by_level = F.coalesce(F.element_at(F.array(*[F.lit(n) for n in SEVERITY_NAMES]), top + 1), F.lit("info"))
+    by_level = F.coalesce(severity_name(top), F.lit("info"))
     severity = F.when(risk.isin("critical", "high", "medium", "low", "info"), risk).when(risk == "none", F.lit("info")).otherwise(by_level)
     cve = F.get(F.col("cve"), 0)
     return findings.select(
@@ -85,7 +100,7 @@ def asset_name(assets: DataFrame) -> Column:
 
 
 def _rank() -> Column:
-    return F.array_position(F.array(*[F.lit(n) for n in SEVERITY_NAMES]), F.col("severity"))
+    return severity_level(F.col("severity"))
 
 
 def asset_findings(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +118,7 @@ def asset_findings(spark: SparkSession, base: str) -> DataFrame:
     j = per.join(names, ["source_url", "asset_id"])
     return j.select(
         "source_url", "asset_id", "plugin_id", "name",
-        F.element_at(F.array(*[F.lit(n) for n in SEVERITY_NAMES]), F.col("rank").cast("int")).alias("severity"),
+        severity_name(F.col("rank")).alias("severity"),
         "cvss_score", "findings",
     )
 
