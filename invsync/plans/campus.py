@@ -543,7 +543,7 @@ def assign_sites_fallback(spark: SparkSession, base: str, strategy: str = "bulk"
         "source_url", "page", "pos", "siteId", F.posexplode(F.coalesce(F.try_variant_get("rec", "$.devices", "array<variant>"), F.array().cast("array<variant>"))).alias("lpos", "dev")
     ).select("source_url", "page", "pos", "lpos", "siteId", F.try_variant_get("dev", "$.id", "string").alias("device_id"))
     listed = listed.join(site_h, ["source_url", "siteId"], "left").where(F.col("hierarchy").isNotNull())
-    member_sources = listed.select("source_url").distinct().withColumn("has_members", F.lit(True))
+    member_sources = members.select("source_url").distinct().withColumn("has_members", F.lit(True))
     by_members = listed.groupBy("source_url", "device_id").agg(
         F.max_by("hierarchy", F.struct("page", "pos", "lpos")).alias("hierarchy")
     ).withColumn("method", F.lit("membership"))
