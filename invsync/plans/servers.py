@@ -126,7 +126,7 @@ def fill_blanks(spark: SparkSession, base: str) -> DataFrame:
     return n.select(
         *RECORD_POS,
         F.coalesce(present("name"), present("hostname"), present("serialNumber"), F.lit("Unknown")).alias("display_name"),
-        F.coalesce(vstr("location.lowestRackUnit").try_cast("bigint"), F.lit(-1).cast("bigint")).alias("rack_unit"),
+        F.coalesce(vstr("location.lowestRackUnit").try_cast("double").cast("bigint"), F.lit(-1).cast("bigint")).alias("rack_unit"),
         F.when(filler, F.lit("")).otherwise(dc).alias("data_center"),
         F.coalesce(F.size(varr("addinCards")) > 0, F.lit(False)).alias("has_cards"),
     )

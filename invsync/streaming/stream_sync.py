@@ -16,6 +16,7 @@ resume after the last committed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,11 +109,12 @@ def run_stream_sync(
         .start()
     )
     query.awaitTermination()
-    last = query.lastProgress
-    batch_id = last["batchId"] if last else None
-    done = spark.read.parquet(f"{out_dir}/inventory") if batch_id is not None else base_inventory.withColumn("batch_id", F.lit(-1))
-    latest = done.where(F.col("batch_id") == done.agg(F.max("batch_id")).first()[0]) if batch_id is not None else done
-    return latest.select(*INVENTORY_COLUMNS)
+    try:
+        done = spark.read.parquet(f"{out_dir}/inventory")
+    except AnalysisException:
+        return base_inventory.select(*INVENTORY_COLUMNS)
+    latest = done.agg(F.max("batch_id")).first()[0]
+    return done.where(F.col("batch_id") == latest).select(*INVENTORY_COLUMNS)
 
 
 def stream_sync(spark: SparkSession, base: str) -> DataFrame:
