@@ -1,8 +1,8 @@
 """Quality rules: a threshold table compiled into one projection.
 
 Each rule bounds one text metric (length, symbol, stop-word and line ratios).
-The metrics and all bounds become columns of a single ``select``, so a document
-is judged in the task that reads it: no shuffle and no user functions.
+The whole table is compiled into a single expression, so a document is judged in
+the task that reads it: no shuffle and no user functions.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return.  A null text has no words.
@@ -10,6 +10,7 @@ form feed and carriage return.  A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,10 @@ STOP_WORDS = (
 ).split()
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+RATIOS = ("mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio", "bullet_line_ratio")
+
+
 @dataclass(frozen=True)
 class Rule:
     """``low <= metric <= high``; a bound of None is open."""
@@ -47,101 +52,105 @@ RULES = (
 )
 
 
-def _repeated_words(windows: Column, ordered: Column) -> Column:
-    """Words covered by windows that occur at least twice.
-
-    ``ordered`` holds (hash, position) pairs in order, so equal windows are
-    neighbours; positions at most a window apart share words."""
-    n = F.size(ordered)
-    twice = F.filter(
-        ordered,
-        lambda w, k: ((k > 0) & (F.get(ordered, k - 1)["h"] == w["h"]))
-        | ((k < n - 1) & (F.get(ordered, k + 1)["h"] == w["h"])),
-    )
-    positions = F.sort_array(F.transform(twice, lambda w: w["i"]))
-    covered = F.aggregate(
-        positions,
-        F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).alias("total")),
-        lambda acc, p: F.struct(
-            p.alias("last"), (acc["total"] + F.least(F.lit(WINDOW_WORDS), p - acc["last"])).alias("total")
-        ),
-        lambda acc: acc["total"],
-    )
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, wherever the optimizer moves the expression."""
+    return F.transform(F.array(value), body)[0]
 
 
-def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(row, counts and ratios) for each document; ``row`` is the whole input row.
+def _covered_words(windows: Column) -> Column:
+    """Words covered by windows that occur at least twice.
 
-    Keeping the input in one struct column lets it carry any column names."""
-    words = F.array_remove(F.split("t", WHITE_SPACE), "")
-    lines = F.filter(F.split("t", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("t")).select(
-        "row",
-        words.alias("words"),
-        lines.alias("lines"),
-        F.length(F.regexp_replace("t", WHITE_SPACE, "")).alias("word_chars"),
-        F.length(F.regexp_replace("t", r"[^#*$%&|<>]+", "")).alias("n_symbols"),
-    )
-    n = F.size("words")
-    windows = F.when(
-        n >= WINDOW_WORDS,
-        F.transform(F.sequence(F.lit(1), n - WINDOW_WORDS + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW_WORDS))),
-    ).otherwise(F.array().cast("array<bigint>"))
-    counted = split.select(
-        "row",
-        n.alias("n_words"),
-        "word_chars",
-        "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        F.size("lines").alias("n_lines"),
-        F.size(F.filter("lines", lambda line: line.rlike(r"^[\x20\x09]*[-*•·>]"))).alias("n_bullet_lines"),
-        F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).alias("n_stop_words"),
-        windows.alias("windows"),
+    In sorted (hash, position) pairs equal windows are neighbours; each further position
+    covers the words that the one before it does not."""
+
+    def covered(pairs: Column) -> Column:
+        twice = F.filter(
+            pairs,
+            lambda w, k: ((k > 0) & (F.get(pairs, k - 1)["h"] == w["h"])) | (F.get(pairs, k + 1)["h"] == w["h"]),
+        )
+        return F.aggregate(
+            F.sort_array(F.transform(twice, lambda w: w["i"])),
+            F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).alias("total")),
+            lambda acc, p: F.struct(
+                p.alias("last"), (acc["total"] + F.least(F.lit(WINDOW_WORDS), p - acc["last"])).alias("total")
+            ),
+            lambda acc: acc["total"],
+        )
+
+    pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(pairs, covered))
+
+
+def _repeated_words(words: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
+    windows = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(_let(windows, _covered_words))
+
+
+def _metrics(text: Column, words: Column, lines: Column) -> Column:
+    """All metrics of a text as one struct."""
+    n_words, n_lines = F.size(words), F.size(lines)
+    word_chars = F.length(F.regexp_replace(text, WHITE_SPACE, ""))
+    n_symbols = F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", ""))
+    n_dup_lines = n_lines - F.size(F.array_distinct(lines))
+    n_bullets = F.size(F.filter(lines, lambda line: line.rlike(r"^[\x20\x09]*[-*•·>]")))
+    n_stop_words = F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS)))
+    counts = F.struct(
+        *[
+            value.cast("long").alias(name)
+            for name, value in {
+                "n_words": n_words,
+                "word_chars": word_chars,
+                "n_symbols": n_symbols,
+                "n_dup_lines": n_dup_lines,
+                "n_repeat_words": _repeated_words(words),
+                "n_lines": n_lines,
+                "n_bullets": n_bullets,
+                "n_stop_words": n_stop_words,
+            }.items()
+        ]
     )
-    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    ordered = F.when(
-        repeats, F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    ).otherwise(F.array().cast("array<struct<h:bigint,i:int>>"))
-    counted = counted.withColumn("ordered", ordered)
-    n_words, n_lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
-    return counted.select(
-        "row",
-        F.col("n_words").cast("long"),
-        F.col("word_chars").cast("long"),
-        F.col("n_symbols").cast("long"),
-        F.col("n_dup_lines").cast("long"),
-        _repeated_words(F.col("windows"), F.col("ordered")).cast("long").alias("n_repeat_words"),
-        (F.col("word_chars") / n_words).alias("mean_word_chars"),
-        (F.col("n_symbols") / F.greatest("word_chars", F.lit(1))).alias("symbol_ratio"),
-        (F.col("n_stop_words") / n_words).alias("stop_word_ratio"),
-        (F.col("n_dup_lines") / n_lines).alias("dup_line_ratio"),
-        (F.col("n_bullet_lines") / n_lines).alias("bullet_line_ratio"),
+    ratio = lambda part, whole: part / F.greatest(whole, F.lit(1))
+    return _let(
+        counts,
+        lambda c: F.struct(
+            *[c[name].alias(name) for name in COUNTS],
+            ratio(c["word_chars"], c["n_words"]).alias("mean_word_chars"),
+            ratio(c["n_symbols"], c["word_chars"]).alias("symbol_ratio"),
+            ratio(c["n_stop_words"], c["n_words"]).alias("stop_word_ratio"),
+            ratio(c["n_dup_lines"], c["n_lines"]).alias("dup_line_ratio"),
+            ratio(c["n_bullets"], c["n_lines"]).alias("bullet_line_ratio"),
+        ),
     )
 
 
-def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
-    """True where every rule of the table holds."""
+def _verdict(metrics: Column, rules: tuple[Rule, ...]) -> Column:
+    """The metrics with ``base_failed`` (too short, or mostly repeated) and ``kept``, true where every rule holds too."""
     held = F.lit(True)
     for rule in rules:
         if rule.low is not None:
-            held = held & (F.col(rule.metric) >= rule.low)
+            held = held & (metrics[rule.metric] >= rule.low)
         if rule.high is not None:
-            held = held & (F.col(rule.metric) <= rule.high)
-    return held
+            held = held & (metrics[rule.metric] <= rule.high)
+    failed = (metrics["n_words"] < MIN_WORDS) | (100 * metrics["n_repeat_words"] > MAX_REPEAT_PERCENT * metrics["n_words"])
+    return F.struct(*[metrics[m].alias(m) for m in (*COUNTS, *RATIOS)], failed.alias("base_failed"), (~failed & held).alias("kept"))
 
 
-def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Metrics plus ``base_failed`` (too short, or mostly repeated) and ``kept``.
+def judgement(text: str = "text", rules: tuple[Rule, ...] = RULES) -> Column:
+    """The rule table as one expression: a struct of counts, ratios, ``base_failed`` and ``kept``.
 
-    Null and empty texts fail; repeated rows are judged alike; an empty table
-    gives an empty result."""
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    )
-    return text_metrics(docs, text).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    Null and empty texts have no words and fail."""
+    split_words = lambda t: F.array_remove(F.split(t, WHITE_SPACE), "")
+    split_lines = lambda t: F.filter(F.split(t, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    measured = lambda t: _let(split_words(t), lambda w: _let(split_lines(t), lambda lines: _metrics(t, w, lines)))
+    return _let(_let(F.coalesce(F.col(text), F.lit("")), measured), lambda m: _verdict(m, rules))
+
+
+def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(doc_id, counts, ratios, base_failed, kept) for each document; repeated rows are judged alike."""
+    return docs.select(F.col(doc_id).alias("doc_id"), judgement(text, rules).alias("judged")).select("doc_id", "judged.*")
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge(docs, text, rules).where("kept").select("row.*")
+    """The documents that pass, unchanged."""
+    return docs.where(judgement(text, rules)["kept"])

@@ -47,8 +47,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text metrics of each document and whether it is kept."""
     judged = quality_rules.judge(read(spark, folder, "documents"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("row.doc_id", *counts, "base_failed", "kept")
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
