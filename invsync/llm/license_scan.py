@@ -74,12 +74,12 @@ def _shingles(text: Column) -> Column:
 
 
 def _window_keys(shingles: Column, start: Column) -> Column:
-    """One value for each band: the least shingle of the window after its permutation, tagged with the band."""
+    """For each band the least of the window's shingles, hashed anew with the band's number."""
+    def least(window: Column, band: int) -> Column:
+        return F.array_min(F.transform(window, lambda x: F.xxhash64(x, F.lit(band))))
+
     window = F.slice(shingles, start, WINDOW_WORDS - 1)
-    masks = [(band + 1) * 0x1E3779B97F4A7C15 % (2**63) for band in range(BANDS)]
-    return F.transform(F.array(window), lambda w: F.array(
-        *[F.array_min(F.transform(w, lambda x, m=m: x.bitwiseXOR(F.lit(m)))) for m in masks]
-    ))[0]
+    return F.transform(F.array(window), lambda w: F.array(*[least(w, band) for band in range(BANDS)]))[0]
 
 
 def _windows(shingles: str, stride: int) -> Column:
