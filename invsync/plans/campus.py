@@ -19,6 +19,7 @@ from invsync.functions.network import (
 from invsync.functions.text import is_blank, title_case, trim_ws, is_single_case, short_hostname, strip_instance_port
 from invsync.operators.keyed import flag_last, last_per_key, stored_by_key
 from invsync.operators.merge import PREVIEW, Compare, counts_by_outcome, merge_outcomes, merged_table
+from invsync.session import work_dir
 from invsync.sources.collections import RECORD_POS, records
 from invsync.sources.tables import read_table
 
@@ -627,7 +628,7 @@ def link_parents(sites: DataFrame) -> DataFrame:
     ).drop("_known")
 
 
-def walk_to_roots(linked: DataFrame, checkpoint: bool = False) -> DataFrame:
+def walk_to_roots(linked: DataFrame) -> DataFrame:
     """Depth and top ancestor of every node by pointer jumping.
 
     Each node tracks an ancestor ``cur`` and its distance.  In a round every
@@ -660,8 +661,7 @@ def walk_to_roots(linked: DataFrame, checkpoint: bool = False) -> DataFrame:
             F.when(active & F.col("a_dist").isNotNull(), F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(finishes, F.col("a_root")).otherwise(F.col("root")).alias("root"),
         )
-        if checkpoint:
-            state = state.checkpoint()
+        state = state.checkpoint()
         if state.where(F.col("cur").isNotNull()).limit(1).count() == 0:
             break
     finished = F.col("root").isNotNull()
@@ -675,5 +675,5 @@ def walk_to_roots(linked: DataFrame, checkpoint: bool = False) -> DataFrame:
 def site_tree(spark: SparkSession, base: str) -> DataFrame:
     """Each campus site's depth and top ancestor, following parent links."""
     linked = link_parents(records(spark, base, "sites"))
-    has_dir = bool(spark.sparkContext.getCheckpointDir())
-    return walk_to_roots(linked, checkpoint=has_dir)
+    work_dir(spark)  # raises where no shared folder is set
+    return walk_to_roots(linked)

@@ -17,7 +17,8 @@ COUNTERS = ["processed", "created", "updated", "skipped", "errored"]
 
 # Mask written over secret values, and key fragments that mark a setting secret.
 MASK = "********"
-SENSITIVE_KEY_FRAGMENTS = ["password", "pass", "token", "secret", "client_secret", "api_key"]
+SENSITIVE_KEY_FRAGMENTS = ["pass", "token", "secret", "api_key"]
+URL_WITH_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*@)?[^/?#@:]"
 
 
 def _runs(spark: SparkSession, base: str) -> DataFrame:
@@ -99,12 +100,12 @@ def _secret_key(k: Column) -> Column:
 
 
 def sanitize_url(v: Column) -> Column:
-    """Mask a URL's password and the values of secret-looking query keys."""
+    """Mask a URL's password and the values of secret-looking query keys; other text stays."""
     frags = "|".join(SENSITIVE_KEY_FRAGMENTS)
-    no_password = F.regexp_replace(v, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/:@?#]*):[^@/?#]*@", "$1:" + MASK.replace("*", "\\*") + "@")
-    return F.regexp_replace(
-        no_password, rf"(?i)([?&][^=&#]*({frags})[^=&#]*=)[^&#]*", "$1" + MASK.replace("*", "\\*")
-    )
+    # The user part ends at the last @ before the path, so a password may hold one itself.
+    no_password = F.regexp_replace(v, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/:@?#]*):[^/?#]+@", f"$1:{MASK}@")
+    masked = F.regexp_replace(no_password, rf"(?i)([?&][^=&#]*({frags})[^=&#]*=)[^&#]*", f"$1{MASK}")
+    return F.when(v.rlike(URL_WITH_HOST), masked).otherwise(v)
 
 
 def redact_settings(settings: Column) -> Column:
@@ -120,4 +121,4 @@ def redact_settings(settings: Column) -> Column:
 def redact_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Run settings with secrets masked: secret keys, URL passwords, secret
     query values."""
-    return _runs(spark, base).select("job_id", "mapping", redact_settings(F.col("settings")).alias("settings"))
+    return _runs(spark, base).select("job_id", redact_settings(F.col("settings")).alias("settings"))

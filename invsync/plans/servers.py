@@ -230,20 +230,29 @@ def merge_if_missing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def chosen_nodes(n: DataFrame) -> DataFrame:
-    """Per upper-cased serial the last node record; nodes without a name dropped."""
-    n = n.withColumn("_serial_key", F.upper("serialNumber"))
-    n = flag_last(n, ["_serial_key"], ORDER).where("is_last").drop("is_last", "_serial_key")
+    """Per upper-cased serial the last node record; nodes without a name dropped.
+
+    A node without a serial repeats no other, so all of those stay."""
+    keyed = n.where(~is_blank("serialNumber")).withColumn("_serial_key", F.upper("serialNumber"))
+    last = flag_last(keyed, ["_serial_key"], ORDER).where("is_last").drop("is_last", "_serial_key")
+    n = last.unionByName(n.where(is_blank("serialNumber")))
     return n.where(~is_blank("name")).withColumn("device", trim_ws("name"))
 
 
 def merge_inventory_items(spark: SparkSession, base: str) -> DataFrame:
     """Memory modules and power supplies as inventory items under their device."""
     n = chosen_nodes(nodes(spark, base))
-    blocks = F.concat(
-        F.transform(varr("memoryModules"), lambda m, i: F.struct(F.lit(0).alias("block"), i.alias("item_pos"), F.lit("Memory").alias("role"), _get(m, "displayName").alias("name"), _get(m, "partNumber").alias("part_id"), _get(m, "serialNumber").alias("serial"))),
-        F.transform(varr("powerSupplies"), lambda m, i: F.struct(F.lit(1).alias("block"), i.alias("item_pos"), F.lit("Power Supply").alias("role"), _get(m, "name").alias("name"), _get(m, "partNumber").alias("part_id"), _get(m, "serialNumber").alias("serial"))),
-    )
-    items = n.select("device", *ORDER, F.inline(F.coalesce(blocks, F.array().cast("array<struct<block:int,item_pos:int,role:string,name:string,part_id:string,serial:string>>"))))
+
+    def block(number: int, path: str, role: str, name: str) -> Column:
+        """The items of one list; a server may lack any of its lists."""
+        fields = lambda m, i: F.struct(
+            F.lit(number).alias("block"), i.alias("item_pos"), F.lit(role).alias("role"),
+            _get(m, name).alias("name"), _get(m, "partNumber").alias("part_id"), _get(m, "serialNumber").alias("serial"),
+        )
+        return F.transform(F.coalesce(varr(path), empty_variants()), fields)
+
+    blocks = F.concat(block(0, "memoryModules", "Memory", "displayName"), block(1, "powerSupplies", "Power Supply", "name"))
+    items = n.select("device", *ORDER, F.inline(blocks))
     items = items.where(~is_blank("name"))
     items = flag_first(items, ["device", "name"], [*ORDER, "block", "item_pos"]).where("is_first")
     return items.select("device", "name", "role", "part_id", F.when(~is_blank("serial"), trim_ws("serial")).alias("serial"))

@@ -12,8 +12,11 @@ from invsync.sources.landed import varr
 # state is offline.
 SERVER_POWER_ACTIVE = {"on": "active", "powered on": "active", "power on": "active", "poweredon": "active"}
 
+# Switch states (lower-cased) that mean the switch is active; any other state is offline.
+SWITCH_ACTIVE = {"alive": "active", "ok": "active"}
+
 # Cloud VM power codes after 'PowerState/' (lower-cased) and their statuses;
-# a VM without a recognised code is active.
+# a VM with any other code, or none, is active.
 CLOUD_POWER = {
     "running": "active",
     "stopped": "offline",
@@ -35,27 +38,23 @@ def lookup(c: Column, mapping: dict[str, str], default: str | None) -> Column:
 
 
 def cloud_status(statuses: Column) -> Column:
-    """The first recognised 'PowerState/' code decides; else active."""
-    codes = F.transform(
-        F.filter(statuses, lambda s: s.startswith("PowerState/")),
-        lambda s: lookup(F.lower(F.element_at(F.split(s, "/"), -1)), CLOUD_POWER, None),
-    )
-    return F.coalesce(F.get(F.filter(codes, lambda x: x.isNotNull()), 0), F.lit("active"))
+    """The first 'PowerState/' code decides; an unknown code or none means active."""
+    first = F.get(F.filter(statuses, lambda s: s.startswith("PowerState/")), 0)
+    return lookup(F.lower(F.substring_index(first, "/", -1)), CLOUD_POWER, "active")
 
 
 def recode_values(spark: SparkSession, base: str) -> DataFrame:
-    """Inventory status of every server, campus device and cloud VM record."""
+    """Inventory status of every server, fabric switch and cloud VM record."""
     n = records(spark, base, "nodes").select(
-        F.lit("nodes").alias("collection"), *RECORD_POS, F.col("powerStatus").alias("raw"),
+        F.lit("nodes").alias("collection"), *RECORD_POS,
         lookup(F.lower("powerStatus"), SERVER_POWER_ACTIVE, "offline").alias("status"),
     )
-    c = records(spark, base, "campus_devices").select(
-        F.lit("campus_devices").alias("collection"), *RECORD_POS, F.col("reachabilityStatus").alias("raw"),
-        F.when(F.coalesce(F.col("reachabilityStatus").contains("Reachable"), F.lit(False)), F.lit("active")).otherwise(F.lit("offline")).alias("status"),
+    c = records(spark, base, "switches").select(
+        F.lit("switches").alias("collection"), *RECORD_POS, lookup(F.lower("status"), SWITCH_ACTIVE, "offline").alias("status")
     )
     statuses = F.coalesce(F.transform(varr("statuses"), lambda v: F.try_variant_get(v, "$", "string")), F.array().cast("array<string>"))
     v = records(spark, base, "cloud_vms").select(
-        F.lit("cloud_vms").alias("collection"), *RECORD_POS, F.array_join(statuses, ",").alias("raw"),
+        F.lit("cloud_vms").alias("collection"), *RECORD_POS,
         cloud_status(statuses).alias("status"),
     )
     return n.unionByName(c).unionByName(v)

@@ -128,8 +128,8 @@ def resolve_scoped_vlan(spark: SparkSession, base: str) -> DataFrame:
     return resolve_vlans(req, read_table(spark, base, "inv_vlans"))
 
 
-# Snapshot disks carry a six-digit suffix: '<stem>-000001.vmdk' is '<stem>.vmdk'.
-SNAPSHOT_VMDK = r"([^/\\]+)-[0-9]{6}(\.vmdk)\b"
+# A snapshot's disk file is named like the disk's, with a dash and six digits before the extension.
+SNAPSHOT_NUMBER = r"-[0-9]{6}(?=\.vmdk)"
 
 
 def desired_disks(d: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def desired_disks(d: DataFrame) -> DataFrame:
         F.col("vm_name").alias("virtual_machine"),
         F.col("label").alias("name"),
         F.floor(kb.try_cast("decimal(38,6)") / 1024).cast("bigint").alias("size"),
-        F.regexp_replace(vstr("backing.fileName"), SNAPSHOT_VMDK, "$1$2").alias("description"),
+        F.regexp_replace(vstr("backing.fileName"), SNAPSHOT_NUMBER, "").alias("description"),
     )
 
 

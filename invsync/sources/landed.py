@@ -36,7 +36,10 @@ def read_pages(spark: SparkSession, base: str, collections: Iterable[str] | None
 
 
 def classify_copies(pages: DataFrame) -> DataFrame:
-    """Parse every page copy once and say whether it is usable, and if not why."""
+    """Parse every page copy once and say whether it is usable, and if not why.
+
+    Where an object repeats a key, its last value counts, as in other JSON readers."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json("body")
     return pages.select(
         *PAGE_KEY,

@@ -118,9 +118,9 @@ def run_stream_sync(
 
 
 def stream_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the landed pages of ``base`` into its device inventory."""
+    """Stream the landed pages of ``base``, a file or a folder of part files, into its device inventory."""
     from invsync.session import fresh_dir
-    from invsync.sources.tables import read_table
+    from invsync.sources.tables import read_table, table_path
 
     out = fresh_dir(spark, "stream-sync")
-    return run_stream_sync(spark, base, read_table(spark, base, "inv_devices"), out, file_glob="landed_pages.parquet")
+    return run_stream_sync(spark, table_path(base, "landed_pages"), read_table(spark, base, "inv_devices"), out)
