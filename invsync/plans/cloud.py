@@ -178,20 +178,24 @@ def appliances(spark: SparkSession, base: str) -> DataFrame:
     """Security groups, gateways, balancers and firewalls as VM-like rows.
 
     Each appliance lists its public front-end addresses before its private
-    ones.  Collections that were not landed contribute no rows.
+    ones, each in the order of its configurations.
     """
-    pages = read_table(spark, base, "landed_pages").where(F.col("collection").isin(list(APPLIANCE_COLLECTIONS)))
-    from invsync.sources.landed import records_of
+    from invsync.sources.landed import collection_records, records_of
 
-    recs = records_of(pages)
+    recs = collection_records(spark, base, *APPLIANCE_COLLECTIONS)
     role = F.create_map(*[x for k, v in APPLIANCE_COLLECTIONS.items() for x in (F.lit(k), F.lit(v))])[F.col("collection")]
-    public = F.transform(vlist("public_ips"), lambda v: F.try_variant_get(v, "$", "string"))
-    private = F.transform(vlist("private_ips"), lambda v: F.try_variant_get(v, "$", "string"))
-    return recs.select(
-        "source_url", "collection", "page", "pos",
-        vstr("id").alias("id"), vstr("name").alias("name"), vstr("location").alias("cluster"),
+    key = ["source_url", "collection", "page", "pos"]
+    fronts = recs.select(*key, F.posexplode(F.concat(vlist("frontend_ip_configurations"), vlist("ip_configurations"))).alias("front", "f"))
+    private = fronts.select(*key, F.lit(1).alias("side"), "front", vstr("private_ip_address", "f").alias("address"))
+    extra = read_table(spark, base, "landed_extra").where("collection = 'cloud_public_ips'")
+    ips = records_of(extra).groupBy(F.lower(vstr("id")).alias("ip_id")).agg(F.max(vstr("ip_address")).alias("address"))
+    public = fronts.select(*key, F.lit(0).alias("side"), "front", F.lower(vstr("public_ip_id", "f")).alias("ip_id")).join(ips, "ip_id")
+    found = public.drop("ip_id").unionByName(private).where("address is not null")
+    addresses = found.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("side", "front", "address"))).alias("found"))
+    return recs.join(addresses, key, "left").select(
+        *key, vstr("name").alias("name"), vstr("location").alias("cluster"), vstr("subscription_id").alias("tenant"),
         role.alias("role"), F.lit("active").alias("status"),
-        F.filter(F.concat(public, private), lambda x: x.isNotNull()).alias("addresses"),
+        F.coalesce(F.transform("found", lambda x: x["address"]), F.array().cast("array<string>")).alias("addresses"),
     )
 
 

@@ -53,10 +53,10 @@ def overlay_detail(spark: SparkSession, base: str, detail_collection: str = "nod
 def attach_object_tags(spark: SparkSession, base: str, collection: str = "tag_associations") -> DataFrame:
     """Hypervisor tag ids per VM by object id; the last association wins and a
     VM without one gets an empty set."""
-    vms = records(spark, base, "vm_hardware").select("vm_id").union(records(spark, base, "vm_disks").select("vm_id"))
+    vms = collection_records(spark, base, "vms").select(vstr("id").alias("vm_id"))
     vms = vms.where(F.col("vm_id").isNotNull()).distinct()
     assoc = collection_records(spark, base, collection).select(
-        *RECORD_POS, vstr("object_id").alias("vm_id"),
+        *RECORD_POS, vstr("object_id.id").alias("vm_id"),
         F.coalesce(F.try_variant_get("rec", "$.tag_ids", "array<string>"), F.array().cast("array<string>")).alias("tag_ids"),
     )
     last = last_per_key(assoc, ["vm_id"], RECORD_POS).select("vm_id", "tag_ids")
@@ -93,7 +93,7 @@ def sync_load_balancers(spark: SparkSession, base: str) -> DataFrame:
     """One device per load-balancer endpoint (hardware serial and model before
     device info), with interfaces and self addresses."""
     info = collection_records(spark, base, "lb_device_info").select(
-        "source_url", *RECORD_POS[1:], vstr("hostname").alias("hostname"), vstr("chassisId").alias("info_serial"), vstr("platform").alias("info_model")
+        "source_url", *RECORD_POS[1:], vstr("hostname").alias("hostname"), vstr("chassisId").alias("info_serial"), vstr("platformId").alias("info_model")
     )
     hw = collection_records(spark, base, "lb_hardware").select(
         "source_url", *RECORD_POS[1:], vstr("serial").alias("hw_serial"), vstr("model").alias("hw_model")
@@ -222,10 +222,15 @@ def module_type_attributes(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_module_attributes(spark: SparkSession, base: str) -> DataFrame:
     """Per desired module type, whether its attribute map differs from the
-    stored one; when it does, the whole new map is sent.  The inventory
-    stores no module types yet, so every type with attributes is a change."""
+    stored one; when it does, the whole new map is sent.  Of several stored types of
+    one model the last counts; nulls and the order of keys do not matter."""
     desired = module_type_attributes(spark, base)
-    stored = desired.sparkSession.createDataFrame([], "model string, stored_attributes map<string,string>")
+    text = F.try_parse_json("attributes")
+    pairs = F.filter(F.try_variant_get(text, "$", "array<struct<name:string,value:string>>"), lambda p: p["name"].isNotNull())
+    listed = F.map_from_entries(F.filter(pairs, lambda p: p["value"].isNotNull()))
+    stored = last_per_key(read_table(spark, base, "inv_module_types"), ["model"], ["id"]).select(
+        "model", F.coalesce(F.try_variant_get(text, "$", "map<string,string>"), listed).alias("stored_attributes")
+    )
     j = desired.join(stored, "model", "left")
     has = F.size(F.col("attributes")) > 0
     changed = has & ~attributes_equal(F.col("attributes"), F.col("stored_attributes"))

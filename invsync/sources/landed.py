@@ -24,6 +24,12 @@ from invsync.sources.tables import read_table
 # Envelope keys that may hold the record list, in the order they are tried.
 RECORD_KEYS = ["DATA", "response", "nodeList", "value", "items", "results", "data", "records"]
 
+# Collections that are landed in ``landed_extra``: details, tags, load balancers and cloud appliances.
+EXTRA_COLLECTIONS = frozenset(
+    """vms tag_associations node_details lb_device_info lb_hardware lb_interfaces lb_self_ips cloud_security_groups
+    cloud_app_gateways cloud_load_balancers cloud_firewalls cloud_vpn_gateways""".split()
+)
+
 PAGE_KEY = ["source_url", "collection", "page"]
 
 
@@ -100,9 +106,12 @@ def records_of(pages: DataFrame) -> DataFrame:
     )
 
 
-def collection_records(spark: SparkSession, base: str, collection: str) -> DataFrame:
-    """Records of one collection: ``source_url, collection, page, fetched_at, pos, rec``."""
-    return records_of(read_pages(spark, base, [collection]))
+def collection_records(spark: SparkSession, base: str, *collections: str) -> DataFrame:
+    """Records of collections of one table: ``source_url, collection, page, fetched_at, pos, rec``."""
+    if EXTRA_COLLECTIONS.issuperset(collections):
+        extra = read_table(spark, base, "landed_extra")
+        return records_of(extra.where(F.col("collection").isin(*collections)))
+    return records_of(read_pages(spark, base, collections))
 
 
 def load_landed_records(pages: DataFrame) -> DataFrame:

@@ -53,6 +53,9 @@ SCHEMAS = {
     ),
 }
 
+SCHEMAS["landed_extra"] = SCHEMAS["landed_pages"]
+SCHEMAS["inv_module_types"] = "id bigint, manufacturer string, model string, profile string, attributes string"
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"

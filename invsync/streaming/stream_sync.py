@@ -123,4 +123,6 @@ def stream_sync(spark: SparkSession, base: str) -> DataFrame:
     from invsync.sources.tables import read_table, table_path
 
     out = fresh_dir(spark, "stream-sync")
-    return run_stream_sync(spark, table_path(base, "landed_pages"), read_table(spark, base, "inv_devices"), out)
+    # A pattern may match a file or a folder, where a plain path must be a folder.
+    landed = table_path(base, "landed_pages").removesuffix("t") + "[t]"
+    return run_stream_sync(spark, landed, read_table(spark, base, "inv_devices"), out)
