@@ -99,17 +99,11 @@ def canonical_vendor(c) -> Column:
 def short_hostname(c, keep_ips: bool = True, default: str = "Unknown") -> Column:
     """First DNS label, cut to 64; dotted IPv4 text and anything with ':' stay
     whole; empty gives ``default``."""
-    t = trim_ws(c)
-    whole = (t.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$") | t.contains(":")) if keep_ips else F.lit(False)
-    name = F.when(whole, t).otherwise(F.substring_index(t, ".", 1))
-    name = F.substring(name, 1, 64)
-    return F.when(F.coalesce(name, F.lit("")) == F.lit(""), F.lit(default)).otherwise(name)
+    whole = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}$|.*:.*|" if keep_ips else ""
+    name = F.substring(F.regexp_extract(trim_ws(c), f"(?s)^({whole}[^.]*)", 1), 1, 64)
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit(default))
 
 
 def strip_instance_port(c) -> Column:
     """Host of a metrics instance: '[v6]:port' gives v6, 'host:port' gives host."""
-    t = trim_ws(c)
-    bracketed = F.regexp_extract(t, r"^\[([^\]]+)\](:[0-9]+)?$", 1)
-    has_brackets = t.rlike(r"^\[([^\]]+)\](:[0-9]+)?$")
-    no_port = F.when(t.contains(":"), F.regexp_replace(t, r":[^:]*$", "")).otherwise(t)
-    return F.when(has_brackets, bracketed).otherwise(no_port)
+    return F.regexp_replace(trim_ws(c), r"^\[([^\]]+)\](:[0-9]+)?$|:[^:]*$", "$1")
