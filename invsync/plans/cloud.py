@@ -27,6 +27,11 @@ APPLIANCE_COLLECTIONS = {
 }
 
 
+def cloud_cluster(location: Column) -> Column:
+    """The cluster that stands for a cloud region."""
+    return F.rtrim(F.concat(F.lit("Azure "), F.coalesce(location, F.lit(""))))
+
+
 def _last_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     d = df.withColumn("_lid", F.lower(id_col)).where(F.col("_lid").isNotNull())
     return last_per_key(d, ["_lid"], ORDER)

@@ -43,6 +43,12 @@ def overlay(items: DataFrame, details: DataFrame, id_field: str) -> DataFrame:
     return j.select(*RECORD_POS, F.col(id_field).alias("id"), F.to_json(out).alias("record"))
 
 
+def detailed_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Servers as ``servers.nodes`` gives them, with their detail records laid over."""
+    rows = overlay_detail(spark, base).withColumn("rec", F.try_parse_json("record"))
+    return rows.select(*RECORD_POS, "rec", vstr("name").alias("name"), vstr("serialNumber").alias("serialNumber"))
+
+
 def overlay_detail(spark: SparkSession, base: str, detail_collection: str = "node_details") -> DataFrame:
     """Listed servers overlaid with their fetched detail records by uuid."""
     items = records(spark, base, "nodes")
@@ -89,9 +95,8 @@ def attach_self_ips(spark: SparkSession, base: str) -> DataFrame:
     return self_ips_by_interface(ifs, ips).select(*RECORD_POS, "name", "addresses")
 
 
-def sync_load_balancers(spark: SparkSession, base: str) -> DataFrame:
-    """One device per load-balancer endpoint (hardware serial and model before
-    device info), with interfaces and self addresses."""
+def desired_balancers(spark: SparkSession, base: str) -> DataFrame:
+    """One device per load-balancer endpoint; hardware serial and model come before device info."""
     info = collection_records(spark, base, "lb_device_info").select(
         "source_url", *RECORD_POS[1:], vstr("hostname").alias("hostname"), vstr("chassisId").alias("info_serial"), vstr("platformId").alias("info_model")
     )
@@ -100,13 +105,25 @@ def sync_load_balancers(spark: SparkSession, base: str) -> DataFrame:
     )
     info = last_per_key(info, ["source_url"], ["page", "pos"])
     hw = last_per_key(hw, ["source_url"], ["page", "pos"])
-    d = info.join(hw, "source_url", "left").select(
+    return info.join(hw, "source_url", "left").select(
         "source_url", F.substring_index(F.col("hostname"), ".", 1).alias("name"),
         F.coalesce(F.when(~is_blank("hw_serial"), F.col("hw_serial")), F.col("info_serial")).alias("serial"),
         F.coalesce(F.when(~is_blank("hw_model"), F.col("hw_model")), F.col("info_model")).alias("model"),
         F.lit("active").alias("status"),
-    ).withColumn("ord", F.col("source_url"))
-    out = merge_outcomes(d, read_table(spark, base, "inv_devices").select("id", "name", "serial", "status"), ["name"], ["ord"], [Compare("serial"), Compare("status")])
+    )
+
+
+def balancer_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Load balancers merged into devices by name, with the stored device of each endpoint."""
+    stored = read_table(spark, base, "inv_devices").select("id", "name", "serial", "status")
+    desired = desired_balancers(spark, base).withColumn("ord", F.col("source_url"))
+    out = merge_outcomes(desired, stored, ["name"], ["ord"], [Compare("serial"), Compare("status")])
+    return out.withColumn("device_id", F.when(F.col("matches") == 1, F.col("stored_id")))
+
+
+def sync_load_balancers(spark: SparkSession, base: str) -> DataFrame:
+    """One device per load-balancer endpoint, with interfaces and self addresses."""
+    out = balancer_outcomes(spark, base)
     ifs = attach_self_ips(spark, base)
     return _rows(out, "devices", F.col("name")).unionByName(
         ifs.select(F.lit("interfaces").alias("object"), F.col("name").alias("key"), F.lit("created").alias("outcome"))

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invsync.functions.text import canonical_vendor, collapse_ws, is_blank, slugify, trim_ws
+from invsync.functions.text import canonical_vendor, collapse_ws, is_blank, slugify, trim_ws, trimmed_or_null
 from invsync.operators.keyed import flag_first, flag_last, stored_by_key
 from invsync.sources.collections import RECORD_POS, records
 from invsync.sources.landed import varr, vlist, vstr
@@ -305,6 +305,49 @@ def merge_modules(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def further_components(n: DataFrame) -> DataFrame:
+    """Hard disks, expansion cards and fans of each chosen node, numbered in that order."""
+    def part(profile: str, items: Column, bay: str, model: str, default_model: str | None, default_maker: str | None) -> Column:
+        return F.transform(
+            items,
+            lambda m: F.struct(
+                F.lit(profile).alias("profile"), trim_ws(_get(m, bay)).alias("module_bay"),
+                F.coalesce(trimmed_or_null(_get(m, model)), F.lit(default_model)).alias("module_type"),
+                F.coalesce(trimmed_or_null(_get(m, "manufacturer")), F.lit(default_maker)).alias("manufacturer"),
+                trimmed_or_null(_get(m, "serialNumber")).alias("serial"),
+            ),
+        )
+
+    drives = F.flatten(F.transform(vlist("raidSettings"), lambda r: _list(r, "diskDrives")))
+    parts = F.concat(
+        part("Hard disk", drives, "name", "model", None, None),
+        part("Expansion card", vlist("addinCards"), "productName", "productName", None, "Lenovo"),
+        part("Fan", vlist("fans"), "name", "partNumber", "Fan", "Lenovo"),
+    )
+    numbered = n.select("device", *ORDER, F.posexplode(parts).alias("item_pos", "part")).select("device", *ORDER, "item_pos", "part.*")
+    return numbered.where(~is_blank("module_bay") & ~is_blank("module_type"))
+
+
+def merge_component_modules(spark: SparkSession, base: str) -> DataFrame:
+    """Hard disks, expansion cards and fans as installed modules, one per device bay.
+
+    Of disks that share a bay the first stays; between that disk and other
+    components the last does.  One aggregate settles both.
+    """
+    from invsync.plans.pipelines import detailed_nodes
+
+    order = F.struct(*ORDER, "item_pos")
+    row = F.struct(order.alias("at"), "profile", "module_type", "manufacturer", "serial")
+    disk = F.col("profile") == "Hard disk"
+    chosen = further_components(chosen_nodes(detailed_nodes(spark, base))).groupBy("device", "module_bay").agg(
+        F.min_by(row, F.when(disk, order)).alias("disk"), F.max_by(row, F.when(~disk, order)).alias("other")
+    )
+    last = F.when(F.col("other").isNull() | (F.col("disk.at") > F.col("other.at")), F.col("disk")).otherwise(F.col("other"))
+    return chosen.withColumn("m", last).select(
+        "device", "module_bay", "m.profile", "m.module_type", "m.manufacturer", "m.serial", F.lit("active").alias("status")
+    )
+
+
 def module_dimensions(modules: DataFrame) -> dict[str, DataFrame]:
     """Dimensions a module merge ensures first: manufacturers, bay templates,
     bays and module types (each one row per natural key)."""

@@ -43,6 +43,12 @@ def cloud_status(statuses: Column) -> Column:
     return lookup(F.lower(F.substring_index(first, "/", -1)), CLOUD_POWER, "active")
 
 
+def power_codes() -> Column:
+    """The status codes of a cloud VM record, in order."""
+    codes = F.transform(varr("statuses"), lambda v: F.try_variant_get(v, "$", "string"))
+    return F.coalesce(codes, F.array().cast("array<string>"))
+
+
 def recode_values(spark: SparkSession, base: str) -> DataFrame:
     """Inventory status of every server, fabric switch and cloud VM record."""
     n = records(spark, base, "nodes").select(
@@ -52,9 +58,8 @@ def recode_values(spark: SparkSession, base: str) -> DataFrame:
     c = records(spark, base, "switches").select(
         F.lit("switches").alias("collection"), *RECORD_POS, lookup(F.lower("status"), SWITCH_ACTIVE, "offline").alias("status")
     )
-    statuses = F.coalesce(F.transform(varr("statuses"), lambda v: F.try_variant_get(v, "$", "string")), F.array().cast("array<string>"))
     v = records(spark, base, "cloud_vms").select(
         F.lit("cloud_vms").alias("collection"), *RECORD_POS,
-        cloud_status(statuses).alias("status"),
+        cloud_status(power_codes()).alias("status"),
     )
     return n.unionByName(c).unionByName(v)

@@ -54,6 +54,9 @@ SCHEMAS = {
 }
 
 SCHEMAS["landed_extra"] = SCHEMAS["landed_pages"]
+SCHEMAS["inv_records"] = (
+    "id bigint, resource string, name string, slug string, scope string, status string, description string, tags array<string>"
+)
 SCHEMAS["inv_module_types"] = "id bigint, manufacturer string, model string, profile string, attributes string"
 
 
