@@ -61,6 +61,15 @@ def flag_first(
     )
 
 
+def number_repeats(df: DataFrame, flag: str = "repeat") -> DataFrame:
+    """Number fully equal rows from 0, so that an order can tell them apart.
+
+    Equal rows are counted map-side and laid out again from their count.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.select(*df.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)).alias(flag))
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the last in ``order`` (a partial aggregate, no window)."""
     order_struct = F.struct(*[F.col(c) for c in order])

@@ -105,7 +105,8 @@ def merged_table(
     winners: DataFrame,
     keys: Sequence[str],
     updates: Sequence[str],
-    id_col: str = "id",
+    on_create: Sequence[str] = (),
+    nulls_overwrite: bool = False,
 ) -> DataFrame:
     """The stored table after the upsert, with ``outcome`` per row.
 
@@ -113,7 +114,9 @@ def merged_table(
     match overwrites the supplied (non-null) ``updates`` columns of that row:
     ``updated`` or ``noop``.  Rows under a key with several matches stay as
     stored (``ambiguous``); rows no key reaches stay as stored (``untouched``);
-    keys without a stored match become new rows with a null id (``created``).
+    keys without a stored match become new rows with a null id (``created``),
+    which also take the ``on_create`` columns.  With ``nulls_overwrite`` a null
+    ``updates`` value counts as supplied and clears the stored one.
     """
     counts = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"))
     want = winners.select(*keys, *[F.col(u).alias(f"_new_{u}") for u in updates]).withColumn("_wanted", F.lit(True))
@@ -121,11 +124,13 @@ def merged_table(
     single = F.col("_wanted") & (F.col("_matches") == 1)
     change = F.lit(False)
     for u in updates:
-        change = change | differs(F.col(f"_new_{u}"), F.col(u))
+        new = F.col(f"_new_{u}")
+        change = change | (~new.eqNullSafe(F.col(u)) if nulls_overwrite else differs(new, F.col(u)))
     cols = []
     for c in stored.columns:
         if c in updates:
-            cols.append(F.when(single, F.coalesce(F.col(f"_new_{c}"), F.col(c))).otherwise(F.col(c)).alias(c))
+            new = F.col(f"_new_{c}") if nulls_overwrite else F.coalesce(F.col(f"_new_{c}"), F.col(c))
+            cols.append(F.when(single, new).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     outcome = (
@@ -138,7 +143,7 @@ def merged_table(
     created = winners.join(stored.select(*keys).distinct(), list(keys), "left_anti")
     new_rows = created.select(
         *[
-            (F.col(c) if c in keys or c in updates else F.lit(None)).cast(stored.schema[c].dataType).alias(c)
+            (F.col(c) if c in {*keys, *updates, *on_create} else F.lit(None)).cast(stored.schema[c].dataType).alias(c)
             for c in stored.columns
         ],
         F.lit("created").alias("outcome"),

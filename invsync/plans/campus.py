@@ -17,6 +17,7 @@ from invsync.functions.network import (
     mask_to_prefix,
 )
 from invsync.functions.text import is_blank, title_case, trim_ws, is_single_case, short_hostname, strip_instance_port
+from invsync.operators.identity import new_id
 from invsync.operators.keyed import flag_last, last_per_key, stored_by_key
 from invsync.operators.merge import PREVIEW, Compare, counts_by_outcome, merge_outcomes, merged_table
 from invsync.session import work_dir
@@ -350,14 +351,23 @@ def elect_primary_ips(spark: SparkSession, base: str) -> DataFrame:
     return devices.join(first, "device_id", "left").select("device_id", "primary_ip4")
 
 
-def set_primary_pointers(devices: DataFrame, elected: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Point each device's primary_ip4 at its elected address's id, after the
-    addresses are written.  Devices without an elected address keep theirs."""
-    ids = addresses.select(F.col("address").alias("primary_address"), F.col("id").alias("_ip_id"))
-    upd = elected.join(ids, elected["primary_ip4"] == ids["primary_address"], "left").select("device_id", "_ip_id")
-    return devices.join(upd, devices["id"] == upd["device_id"], "left").withColumn(
-        "primary_ip4", F.coalesce("_ip_id", "primary_ip4")
-    ).drop("device_id", "_ip_id")
+def set_primary_pointers(devices: DataFrame, elected: DataFrame, addresses: DataFrame, interfaces: DataFrame) -> DataFrame:
+    """Point each device's primary_ip4 at its elected address, after the addresses are written.
+
+    ``elected`` has the stored ``device_id`` and the address as ``primary_ip4``.
+    The address must sit on an interface of the device; where its write failed,
+    the old pointer stays.  A pointer at an address that now belongs to another
+    device is cleared.
+    """
+    ports = interfaces.where("device_id is not null").select(F.col("id").alias("assigned_object_id"), "device_id")
+    held = addresses.where("assigned_object_type = 'dcim.interface'").join(ports, "assigned_object_id")
+    held = held.select("device_id", "address", F.col("id").alias("address_id"))
+    chosen = elected.select("device_id", F.col("primary_ip4").alias("address")).join(held, ["device_id", "address"])
+    chosen = chosen.groupBy(F.col("device_id").alias("id")).agg(F.min("address_id").alias("_new"))
+    owner = held.select(F.col("address_id").alias("primary_ip4"), F.col("device_id").alias("_owner"))
+    joined = devices.join(chosen, "id", "left").join(owner, "primary_ip4", "left")
+    kept = F.when(F.coalesce(F.col("_owner") == F.col("id"), F.lit(True)), F.col("primary_ip4"))
+    return joined.withColumn("primary_ip4", F.coalesce("_new", kept)).select(*devices.columns)
 
 
 def standardize_addresses(spark: SparkSession, base: str) -> DataFrame:
@@ -397,19 +407,24 @@ def synthesize_ap_interfaces(spark: SparkSession, base: str) -> DataFrame:
 # Addresses --------------------------------------------------------------------
 
 
-def ip_assignments(spark: SparkSession, base: str) -> DataFrame:
-    """Management address records with their target interface and outcome."""
-    ifs = records(spark, base, "campus_interfaces").where(~is_blank("ipv4Address"))
-    ifs = ifs.withColumn("address", interface_address(F.col("ipv4Address"), F.col("ipv4Mask")))
+def stored_devices_of(spark: SparkSession, base: str) -> DataFrame:
+    """The stored device of each controller device whose name exactly one stored device has."""
     devices = desired_devices(records(spark, base, "campus_devices")).where(F.col("device_id").isNotNull())
     dev_name = last_per_key(devices.select("device_id", *ORDER, "name"), ["device_id"], ORDER).drop(*ORDER)
     stored_dev = read_table(spark, base, "inv_devices").groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("stored_device_id")
     ).where("n = 1").drop("n")
+    return dev_name.join(stored_dev, "name").select("device_id", "stored_device_id")
+
+
+def ip_assignments(spark: SparkSession, base: str) -> DataFrame:
+    """Management address records with their target interface and outcome."""
+    ifs = records(spark, base, "campus_interfaces").where(~is_blank("ipv4Address"))
+    ifs = ifs.withColumn("address", interface_address(F.col("ipv4Address"), F.col("ipv4Mask")))
     stored_ifs = read_table(spark, base, "inv_interfaces").where(F.col("device_id").isNotNull()).groupBy(
         F.col("device_id").alias("stored_device_id"), F.col("name").alias("portName")
     ).agg(F.min("id").alias("interface_id"))
-    target = dev_name.join(stored_dev, "name").select("device_id", "stored_device_id")
+    target = stored_devices_of(spark, base)
     x = ifs.join(target, ifs["deviceId"] == target["device_id"], "left").drop("device_id")
     x = x.join(stored_ifs, ["stored_device_id", "portName"], "left")
     x = flag_last(x, ["address"], ORDER)
@@ -446,7 +461,7 @@ def merged_addresses(assignments: DataFrame, stored: DataFrame) -> DataFrame:
         ]
     )
     new = assignments.where(F.col("outcome") == "created").select(
-        F.lit(None).cast("bigint").alias("id"), "address", F.lit(None).cast("string").alias("vrf"),
+        new_id("addresses", "address").alias("id"), "address", F.lit(None).cast("string").alias("vrf"),
         F.lit("active").alias("status"), F.lit("dcim.interface").alias("assigned_object_type"),
         F.col("interface_id").alias("assigned_object_id"), F.lit(None).cast("string").alias("dns_name"),
         F.lit(None).cast("string").alias("description"), F.array(F.lit(SYNC_TAG)).alias("tags"),

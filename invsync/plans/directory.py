@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invsync.functions.text import collapse_ws, is_blank, trim_ws
+from invsync.operators.identity import with_ids
 from invsync.operators.keyed import flag_last
+from invsync.operators.merge import LIVE, Compare, merge_outcomes, merged_table
 from invsync.sources.tables import read_table
 
 ENTRY = ["source_url", "dn"]
@@ -116,7 +118,7 @@ def address_registrations(rows: DataFrame, stored: DataFrame, prefix: str | None
         F.when(active, F.lit("active")).otherwise(F.lit("dhcp")).alias("status"),
         F.substring(F.regexp_replace(text, r"(?U)\s+", " "), 1, 64).alias("description"),
     )
-    cand = flag_last(cand, ["address"], ["dn"])
+    cand = flag_last(cand, ["address"], ["dn", "source_url"])
     s = stored.groupBy("address").agg(
         F.min_by("status", "id").alias("s_status"), F.min_by("description", "id").alias("s_desc"), F.count(F.lit(1)).alias("n")
     )
@@ -130,6 +132,12 @@ def address_registrations(rows: DataFrame, stored: DataFrame, prefix: str | None
     return j.select(*ENTRY, "address", "status", "description", outcome.alias("outcome"))
 
 
+def registered_addresses(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The address table after the registrations are merged."""
+    winners = outcomes.where("outcome != 'skipped'").select("address", "status", "description")
+    return with_ids(merged_table(stored, winners, ["address"], ["status", "description"]), "addresses", "address").drop("outcome")
+
+
 def sync_address_registrations(spark: SparkSession, base: str, prefix: str | None = None, domain: str = "CORP.EXAMPLE.NET") -> DataFrame:
     """Directory computers that register an IP become IP records, merged by address."""
     return address_registrations(_entries(spark, base), read_table(spark, base, "inv_addresses"), prefix, domain)
@@ -144,8 +152,6 @@ def sync_directory(spark: SparkSession, base: str) -> DataFrame:
     outcome row per entry and resource; contacts have no stored table, so
     every new key is created.
     """
-    from invsync.operators.merge import LIVE, Compare, merge_outcomes
-
     rows = _entries(spark, base)
     e = first_values(rows, ["displayName", "givenName", "sn", "mail", "title", "sAMAccountName", "userAccountControl", "dNSHostName", "cn", "operatingSystem", "operatingSystemVersion", "description"])
     uac = trim_ws("userAccountControl").try_cast("bigint")

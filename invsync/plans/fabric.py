@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from invsync.functions.network import is_ip_interface, speed_mbps
 from invsync.functions.rules import CAMPUS_MODEL_RULES, FABRIC_MODEL_RULES, apply_all_rules
 from invsync.functions.text import is_blank, slugify, title_case, trim_ws
+from invsync.operators.identity import new_id, with_ids
 from invsync.operators.keyed import flag_last, last_per_key, stored_by_key
 from invsync.operators.merge import LIVE, Compare, merge_outcomes
 from invsync.sources.collections import RECORD_POS, records
@@ -36,6 +37,11 @@ def switch_role(raw) -> Column:
     )
 
 
+def switch_platform(release: Column) -> Column:
+    text = trim_ws(F.coalesce(release, F.lit("")))
+    return F.when(text == F.lit(""), F.lit("NX-OS")).otherwise(F.concat(F.lit("NX-OS "), text))
+
+
 def desired_switches(switches: DataFrame) -> DataFrame:
     """Fabric switch records as desired device rows."""
     host = F.coalesce(F.col("hostName"), F.lit(""))
@@ -80,14 +86,21 @@ def sync_fabric_switches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merged_devices(outcomes: DataFrame, stored: DataFrame, sync_tag: str = SYNC_TAG) -> DataFrame:
-    """The device table after the switch sync; written rows gain the sync tag."""
+    """The device table after the switch sync; written rows gain the sync tag.
+
+    New devices also take their device type, manufacturer and platform.
+    """
     from invsync.operators.merge import merged_table
     from invsync.plans.campus import union_tags
 
     winners = outcomes.where(F.col("outcome").isin("created", "updated", "noop")).select(
-        *SWITCH_KEY, "serial", "status", "role"
+        *SWITCH_KEY, "serial", "status", "role",
+        F.col("model").alias("device_type"), F.lit("Cisco").alias("manufacturer"), switch_platform(F.col("release")).alias("platform"),
+    )
+    table = merged_table(
+        stored, winners, SWITCH_KEY, ["serial", "status", "role"], on_create=["device_type", "manufacturer", "platform"]
     )
-    table = merged_table(stored, winners, SWITCH_KEY, ["serial", "status", "role"])
+    table = with_ids(table, "devices", *SWITCH_KEY)
     written = F.col("outcome").isin("created", "updated")
     empty = F.array().cast("array<string>")
     return table.withColumn(
@@ -126,14 +139,13 @@ def resolve_chain(steps: list[tuple[str, Column, bool]]) -> list[Column]:
 def dim_chain(spark: SparkSession, base: str) -> DataFrame:
     """Resolve each switch's dimensions in order, keeping earlier ones on failure."""
     sw = records(spark, base, "switches")
-    release = trim_ws(F.coalesce("release", F.lit("")))
     fabric = trim_ws(F.coalesce("fabricName", F.lit("")))
     steps = [
         ("manufacturer", F.lit("Cisco"), True),
         ("device_type", standard_model(F.col("model"), FABRIC_MODEL_RULES), True),
         ("role", switch_role(F.col("switchRole")), True),
         ("site", F.when(fabric == F.lit(""), F.lit("Unknown")).otherwise(fabric), True),
-        ("platform", F.when(release == F.lit(""), F.lit("NX-OS")).otherwise(F.concat(F.lit("NX-OS "), release)), False),
+        ("platform", switch_platform(F.col("release")), False),
     ]
     return sw.select(*RECORD_POS, *resolve_chain(steps))
 
@@ -208,7 +220,9 @@ def interface_outcomes(switch_out: DataFrame, ifs: DataFrame, stored_ifs: DataFr
     """
     parents = switch_out.where(F.col("is_last") & F.col("serial").isNotNull()).select(
         "serial", *ORDER, F.col("outcome").alias("parent_outcome"),
-        F.when(F.col("matches") == 1, F.col("stored_id")).alias("device_id"),
+        F.when(F.col("matches") == 1, F.col("stored_id"))
+        .when(F.col("outcome") == "created", new_id("devices", *SWITCH_KEY))
+        .alias("device_id"),
     )
     parents = last_per_key(parents, ["serial"], ORDER).drop(*ORDER)
     d = desired_interfaces(ifs)
@@ -267,7 +281,7 @@ def merged_interfaces(outcomes: DataFrame, stored_ifs: DataFrame, sync_tag: str
         ]
     )
     new = w.where(F.col("outcome") == "created").select(
-        F.lit(None).cast("bigint").alias("id"), "device_id", F.lit(None).cast("bigint").alias("vm_id"),
+        new_id("interfaces", "device_id", "if_name").alias("id"), "device_id", F.lit(None).cast("bigint").alias("vm_id"),
         F.col("if_name").alias("name"), F.lit(None).cast("string").alias("type"), "enabled",
         F.lit(None).cast("string").alias("mac_address"), F.lit(None).cast("int").alias("mtu"), "description",
         F.lit(None).cast("string").alias("mode"), F.array().cast("array<int>").alias("tagged_vlans"),

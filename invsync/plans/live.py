@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invsync.operators.identity import with_ids
 from invsync.sources.collections import records
 from invsync.sources.tables import read_table
 
@@ -40,7 +41,7 @@ def campus_devices(spark: SparkSession, base: str, out_dir: str) -> dict[str, st
     desired = campus.desired_devices(records(spark, base, "campus_devices"))
     stored = read_table(spark, base, "inv_devices")
     table = campus.upsert_devices(desired, stored)
-    campus.write_table(table.drop("outcome"), f"{out_dir}/devices")
+    campus.write_table(with_ids(table, "devices", *campus.DEVICE_KEY).drop("outcome"), f"{out_dir}/devices")
     outcomes = campus.preview_devices(desired, stored)
     live = outcomes.withColumn("outcome", F.regexp_replace("outcome", "^would_", ""))
     live = live.withColumn(
@@ -79,20 +80,70 @@ def virtual_disks(spark: SparkSession, base: str, out_dir: str) -> dict[str, str
     from invsync.plans import virtualization
 
     out = virtualization.disk_outcomes(spark, base)
-    virtualization.merged_disk_table(out, read_table(spark, base, "inv_vdisks")).write.mode("errorifexists").parquet(f"{out_dir}/virtual_disks")
+    table = virtualization.merged_disk_table(out, read_table(spark, base, "inv_vdisks"))
+    with_ids(table, "virtual_disks", "virtual_machine", "name").write.mode("errorifexists").parquet(f"{out_dir}/virtual_disks")
     _append_outcomes(out.select("source_url", "page", "pos", "outcome", "reason"), out_dir, "virtual_disks")
     return {"virtual_disks": f"{out_dir}/virtual_disks", "outcomes": f"{out_dir}/outcomes"}
 
 
 def ip_assignments(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge campus addresses, then set the devices' primary addresses from the written table."""
     from invsync.plans import campus
 
     out = campus.ip_assignments(spark, base)
     campus.merged_addresses(out, read_table(spark, base, "inv_addresses")).write.mode("errorifexists").parquet(f"{out_dir}/ip_addresses")
+    elected = campus.elect_primary_ips(spark, base).join(campus.stored_devices_of(spark, base), "device_id")
+    elected = elected.select(F.col("stored_device_id").alias("device_id"), "primary_ip4")
+    written = spark.read.parquet(f"{out_dir}/ip_addresses")
+    devices = campus.set_primary_pointers(read_table(spark, base, "inv_devices"), elected, written, read_table(spark, base, "inv_interfaces"))
+    devices.write.mode("errorifexists").parquet(f"{out_dir}/devices")
     _append_outcomes(out.select("source_url", "page", "pos", "outcome"), out_dir, "ip_addresses")
+    return {"ip_addresses": f"{out_dir}/ip_addresses", "devices": f"{out_dir}/devices", "outcomes": f"{out_dir}/outcomes"}
+
+
+def scanned_assets(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge scanned assets into the device table."""
+    from invsync.plans import scanner
+
+    stored = read_table(spark, base, "inv_devices")
+    out = scanner.scanned_asset_outcomes(read_table(spark, base, "scan_assets"), stored)
+    scanner.merged_devices(out, stored).write.mode("errorifexists").parquet(f"{out_dir}/devices")
+    _append_outcomes(out.select("source_url", F.col("id").alias("asset_id"), "outcome", "reason"), out_dir, "devices")
+    return {"devices": f"{out_dir}/devices", "outcomes": f"{out_dir}/outcomes"}
+
+
+def address_registrations(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge addresses that directory computers register into the address table."""
+    from invsync.plans import directory
+
+    out = directory.sync_address_registrations(spark, base)
+    table = directory.registered_addresses(out, read_table(spark, base, "inv_addresses"))
+    table.write.mode("errorifexists").parquet(f"{out_dir}/ip_addresses")
+    _append_outcomes(out.select("source_url", "dn", "outcome"), out_dir, "ip_addresses")
     return {"ip_addresses": f"{out_dir}/ip_addresses", "outcomes": f"{out_dir}/outcomes"}
 
 
+def dimensions_and_machines(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Add the dimensions that sources name to the stored records, then merge virtual machines into them."""
+    from invsync.plans import dimensions, machines
+
+    stored = read_table(spark, base, "inv_records")
+    new = dimensions.new_dimension_records(dimensions.ensure_dimensions(spark, base))
+    out = machines.merge_virtual_machines(spark, base, keep_ids=True)
+    machines.merged_machines(out, stored.unionByName(new)).write.mode("errorifexists").parquet(f"{out_dir}/records")
+    _append_outcomes(out.select("source_url", "page", "pos", "outcome"), out_dir, "virtual_machines")
+    return {"records": f"{out_dir}/records", "outcomes": f"{out_dir}/outcomes"}
+
+
+def moved_primary_addresses(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Write the device table without the primary addresses that load balancers take over."""
+    from invsync.plans import addressing
+
+    devices = addressing.clear_moved_pointers(read_table(spark, base, "inv_devices"), addressing.reassign_primary_ips(spark, base))
+    devices.write.mode("errorifexists").parquet(f"{out_dir}/devices")
+    return {"devices": f"{out_dir}/devices"}
+
+
 def server_components(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     """Item roles, inventory items, module dimensions and installed modules."""
     from invsync.plans import servers

@@ -44,13 +44,14 @@ def machine_outcomes(hypervisor: DataFrame, cloud: DataFrame, stored_records: Da
     )
 
 
-def merge_virtual_machines(spark: SparkSession, base: str) -> DataFrame:
+def merge_virtual_machines(spark: SparkSession, base: str, keep_ids: bool = False) -> DataFrame:
     """Merge hypervisor and cloud machines into the stored records; one outcome per machine record."""
-    return machine_outcomes(
+    outcomes = machine_outcomes(
         hypervisor_machines(collection_records(spark, base, "vms")),
         cloud_machines(records(spark, base, "cloud_vms")),
         read_table(spark, base, "inv_records"),
-    ).drop("stored_id")
+    )
+    return outcomes if keep_ids else outcomes.drop("stored_id")
 
 
 def merged_machines(outcomes: DataFrame, stored_records: DataFrame) -> DataFrame:

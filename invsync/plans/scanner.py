@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from invsync.functions.network import is_ipv4, is_ipv6
 from invsync.functions.text import is_blank
-from invsync.operators.merge import LIVE, Compare, merge_outcomes
+from invsync.operators.identity import with_ids
+from invsync.operators.keyed import number_repeats
+from invsync.operators.merge import LIVE, Compare, merge_outcomes, merged_table
+from invsync.plans.campus import SYNC_TAG, union_tags
 from invsync.sources.tables import read_table
 
 # Severity levels of the scanner, lowest to highest.
@@ -130,7 +133,8 @@ def findings_by_asset(pairs: DataFrame) -> DataFrame:
 
 
 def scanned_asset_outcomes(assets: DataFrame, stored: DataFrame) -> DataFrame:
-    a = severity_counts(assets.where(~is_blank("id")))
+    a = severity_counts(number_repeats(assets.where(~is_blank("id"))))
+    a = a.withColumn("row", F.xxhash64(*assets.columns))
     a = a.withColumn("name", asset_name(a)).withColumn("role", F.coalesce(F.get("system_type", 0), F.lit("Server")))
     comments = F.when(
         F.col("critical") > 0,
@@ -142,11 +146,20 @@ def scanned_asset_outcomes(assets: DataFrame, stored: DataFrame) -> DataFrame:
     ).otherwise(F.lit(""))
     a = a.withColumn("comments", comments)
     return merge_outcomes(
-        a, stored.select("id", "name", "role"), ["name"], ["last_seen", "id"], [Compare("role")],
+        a, stored.select("id", "name", "role"), ["name"], ["last_seen", "id", "row", "repeat"], [Compare("role")],
         labels=LIVE, key_ok=F.lit(True),
     )
 
 
+def merged_devices(outcomes: DataFrame, stored: DataFrame, sync_tag: str = SYNC_TAG) -> DataFrame:
+    """The device table after the scanned assets are merged; written rows gain the sync tag."""
+    winners = outcomes.where("outcome in ('created', 'updated')").select("name", "role", F.lit("active").alias("status"), F.lit("Unknown").alias("site"))
+    table = with_ids(merged_table(stored, winners, ["name"], ["role"], on_create=["status", "site"]), "devices", "name")
+    tagged = union_tags(F.coalesce("tags", F.array().cast("array<string>")), F.array(F.lit(sync_tag)))
+    written = F.col("outcome").isin("created", "updated")
+    return table.withColumn("tags", F.when(written, tagged).otherwise(F.col("tags"))).drop("outcome")
+
+
 def sync_scanned_assets(spark: SparkSession, base: str) -> DataFrame:
     """Merge scanned assets into devices by name, with severity counts."""
     out = scanned_asset_outcomes(read_table(spark, base, "scan_assets"), read_table(spark, base, "inv_devices"))

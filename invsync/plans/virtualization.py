@@ -168,7 +168,7 @@ def merged_disk_table(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     from invsync.operators.merge import merged_table
 
     winners = outcomes.where(F.col("outcome").isin("created", "updated", "noop")).select("virtual_machine", "name", "size", "description")
-    return merged_table(stored, winners, ["virtual_machine", "name"], ["size", "description"]).drop("outcome")
+    return merged_table(stored, winners, ["virtual_machine", "name"], ["size", "description"], nulls_overwrite=True).drop("outcome")
 
 
 def standardize_macs(spark: SparkSession, base: str) -> DataFrame:
