@@ -1,9 +1,10 @@
 """Secret scans: assigned credentials, access keys, long hexadecimal strings, and
 passwords that would take many guesses.
 
-Fixed patterns find the first three kinds.  Values that stand in a credential
+Fixed patterns find the first three kinds.  Whole values that stand in a credential
 context are also scored by the cost of guessing them, which finds passwords of any
-characters and leaves placeholders such as "changeme" alone.
+characters and leaves placeholders such as "changeme" alone.  Where a fixed pattern
+knows only the beginning of such a value, masking still covers all of it.
 """
 
 from __future__ import annotations
@@ -28,32 +29,63 @@ _FLUSH_ROWS = 2_000
 _ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]{24,}")
+# Names may have a prefix, as in DB_PASSWORD or clientSecret; "pass" and "auth" also end common words.
 _CONTEXT = re.compile(
-    rb"""(?:\b(?:pass(?:word|wd|phrase|code)?|pwd|passwort|secret|credentials?|token|api[_-]?key|auth)["']?\x20*(?:=>|[:=])\x20*"""
-    rb"""|://[^\s/:@]+:(?=[^\s/@]+@))(?![$<{%(\[*])(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;<>@)]+))"""
+    rb"""(?:(?i:password|passwd|passphrase|passcode|passwort|pwd|secret|credentials?|token|api[_-]?key)"""
+    rb"""|(?<![A-Za-z])(?i:pass|auth)|(?<=[a-z])(?:Pass|Auth))["']?\x20*(?:=>|[:=])\x20*|(://)[^\s/:@]*:"""
+)
+_QUOTED = re.compile(rb"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)')""")
+# Separators, brackets and quotes belong to a value where more of it follows, but not another name or a tag.
+_BARE = re.compile(
+    rb"""["']?((?:[^\s"',;)<>&]|[,;&](?!\s|\Z|["']|[\w.-]+(?:=|:\x20))|<(?!\s|\Z|[/!]?[A-Za-z][^<>\n]*>)|["')>](?=[\w!#$%^*~@]))+)"""
+)
+_IN_URL = re.compile(rb"""([^\s/"'<>]+)@""")
+# Variables, calls and bracketed names stand for a value elsewhere.
+_REFERENCE = re.compile(
+    rb"""[$%#]?[{(]\{?[A-Za-z_].*|\$(?:[A-Z_][A-Z0-9_]*|[A-Za-z_.>-]+)|[\[%][A-Za-z_.-]+[\]%]?|\*+|[A-Za-z_][A-Za-z_.]*\(.*"""
 )
 
 
 class Span(NamedTuple):
-    """A finding; ``value`` is where the secret itself begins."""
+    """A finding; the secret itself goes from ``value`` to ``stop``, which may lie beyond the characters that a pattern knows."""
 
     start: int
     kind: int
     end: int
     value: int
+    stop: int
+
+
+def _credential_value(raw: bytes, context: re.Match) -> tuple[int, int] | None:
+    """Where the whole value after a credential context begins and ends; None where it only refers to one."""
+    if context[1]:
+        value = _IN_URL.match(raw, context.end())
+    elif not (value := _QUOTED.match(raw, context.end())):
+        value = _BARE.match(raw, context.end())
+        if value and _REFERENCE.fullmatch(value[1]):
+            return None
+    return value and value.span(value.lastindex)
 
 
 def _byte_spans(raw: bytes) -> list[Span]:
     lower = raw.lower()
-    found = [Span(m.start(), 0, m.end(), m.start(1)) for m in _ASSIGN.finditer(lower) if m.end(1) - m.start(1) >= 6]
-    found += [Span(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(raw) if m.end() - m.start() >= 20]
-    found += [Span(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(raw)]
-    if b":" in raw or b"=" in raw:
-        for m in _CONTEXT.finditer(lower):
-            start, end = m.span(m.lastindex)
-            if not any(s.start < end and start < s.end for s in found):
-                if guess_bits(raw[start:end].decode()) >= MIN_GUESS_BITS:
-                    found.append(Span(start, 3, end, start))
+    fixed = [(m.start(), 0, m.end(), m.start(1)) for m in _ASSIGN.finditer(lower) if m.end(1) - m.start(1) >= 6]
+    fixed += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(raw) if m.end() - m.start() >= 20]
+    fixed += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(raw)]
+    found = [Span(*s, s[2]) for s in fixed]
+    position = 0 if b":" in raw or b"=" in raw else len(raw)
+    while context := _CONTEXT.search(raw, position):
+        position = context.end()
+        if not (place := _credential_value(raw, context)):
+            continue
+        start, end = place
+        if not any(s.start <= start and end <= s.end for s in found):
+            found = [s._replace(stop=max(s.stop, end)) if start < s.end and s.value < end else s for s in found]
+            if guess_bits(raw[start:end].decode()) < MIN_GUESS_BITS:
+                # An easy value may hold another context.
+                continue
+            found.append(Span(start, 3, end, start, end))
+        position = end
     return sorted(found)
 
 
@@ -64,13 +96,13 @@ def secret_spans(text: str | None) -> list[Span]:
     if not found or len(raw) == len(text):
         return found
     place = lambda byte: len(raw[:byte].decode())
-    return [Span(place(s.start), s.kind, place(s.end), place(s.value)) for s in found]
+    return [Span(place(s.start), s.kind, place(s.end), place(s.value), place(s.stop)) for s in found]
 
 
 def mask_secrets(text: str) -> str:
     """The text with each secret value replaced by a fixed mark."""
     out, done = [], 0
-    for value, end in sorted((s.value, s.end) for s in secret_spans(text)):
+    for value, end in sorted((s.value, s.stop) for s in secret_spans(text)):
         if value >= done:
             out += [text[done:value], MASK]
         done = max(done, end)

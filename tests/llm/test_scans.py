@@ -61,6 +61,22 @@ def test_hard_passwords_are_found_and_placeholders_are_not():
     assert guess_bits("") == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "masked"),  # all values are made up for the test
+    [
+        ("password: Tr0ub4dor&3xyz!Kq", "password: [secret]"),
+        ("DB_PASSWORD=x!Kf#92&vQz%7 ok", "DB_PASSWORD=[secret] ok"),
+        ('client_secret: "q$8Zr!m2#Lw9&"', 'client_secret: "[secret]"'),
+        ("dbPass=v#9Lq,x7)Tz@1, compass: northwestern", "dbPass=[secret], compass: northwestern"),
+        ("password=changeme!now ok", "password=[secret] ok"),
+        ("https://b:v9@Lq!x7Tz@host/?token=abcdef12&user=b", "https://b:[secret]@host/?token=[secret]&user=b"),
+        ("pwd: ${FROM_ENV} pwd: $DB_PASS token=[REDACTED]", "pwd: ${FROM_ENV} pwd: $DB_PASS token=[REDACTED]"),
+    ],
+)
+def test_values_are_masked_whole(text, masked):
+    assert secret_scan.mask_secrets(text) == masked
+
+
 def test_masking_keeps_all_documents(spark):
     docs = spark.createDataFrame([(1, "token=abcdef99 ok", 17), (2, None, None), (3, "plain", 5)], "doc_id bigint, text string, n_chars bigint")
     masked = {r["doc_id"]: (r["text"], r["n_chars"]) for r in secret_scan.mask_documents(docs).collect()}
