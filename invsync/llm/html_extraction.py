@@ -8,7 +8,8 @@
    the template; all others are varying content.
 3. The wrapper of a host is the smallest container that holds most of the varying text.
    A page's main text is what fills that container, without parts whose element or
-   class names mark them as navigation, notices, adverts, forms or comments.
+   class names mark them as navigation, notices, adverts, forms or comments.  A marked
+   part is kept where it holds the page's article or most of the host's varying text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import md5
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,9 +31,9 @@ CONTENT_SHARE = 0.5
 # One wrapper takes a few hundred bytes; more hosts than this are joined by a shuffle.
 BROADCAST_HOSTS = 20_000
 
-SKIPPED = frozenset(
-    "head title script style noscript template svg math iframe object canvas nav aside footer form button select textarea dialog menu".split()
-)
+# Elements without readable text, and elements that are skipped unless they hold the page's content.
+DROPPED = frozenset("head title script style noscript template svg math iframe object canvas button select textarea".split())
+SKIPPED = frozenset("nav aside footer form dialog menu".split())
 RAW_TEXT = frozenset("script style textarea title iframe noscript".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -49,12 +51,21 @@ IMPLIED_ENDS = {
 }
 CONTAINERS = frozenset("html body main article section div table tbody tr td".split())
 CONTENT_TAGS = frozenset(("article", "main"))
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|header|footer|masthead|"
-    r"comments?|discussion|replies|respond|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|"
-    r"signup|login|share|sharing|social|related|recommended|widget|pagination|pager|toolbar|skip\w*)(?:$|[\s_-])",
-    re.I,
+
+
+def _whole_names(words: str) -> re.Pattern:
+    """Finds names made of these words alone: "cookie-notice", but not "no-sidebar" or "content-sidebar-wrap"."""
+    return re.compile(rf"(?<!\S)(?:{words})(?:[_-]+(?:{words}))*(?!\S)", re.I)
+
+
+_BOILERPLATE = (
+    "ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu|breadcrumbs?|sidebar|side|footer|comments?|discussion|replies|"
+    "respond|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|"
+    "social|related|recommended|widget|pagination|pager|toolbar|skip[a-z]*"
 )
+# Inside an article a header holds its headline.
+ARTICLE_BOILERPLATE_NAME = _whole_names(_BOILERPLATE)
+BOILERPLATE_NAME = _whole_names(f"{_BOILERPLATE}|banner|header|masthead")
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -79,12 +90,16 @@ def _is_skipped(tag: str, attributes: str, inside_content: bool) -> bool:
     if tag in SKIPPED or (tag == "header" and not inside_content):
         return True
     names = [" ".join(filter(None, m.groups())) for m in _NAMES.finditer(attributes)] if "=" in attributes else ()
-    return tag not in CONTENT_TAGS and tag != "body" and any(BOILERPLATE_NAME.search(n) for n in names)
+    boilerplate = ARTICLE_BOILERPLATE_NAME if inside_content else BOILERPLATE_NAME
+    return tag not in CONTENT_TAGS and tag != "body" and any(boilerplate.search(n) for n in names)
 
 
 def parse(page: str) -> Node:
-    """The block tree of a page.  Unclosed and stray tags are tolerated; inline tags leave their text in place."""
+    """The block tree of a page.  Unclosed and stray tags are tolerated; inline tags leave their text in place.
+
+    An element around the page's articles or its main element is not skipped."""
     root = Node("html")
+    around: dict[str, list[list[Node]]] = {tag: [] for tag in CONTENT_TAGS}
     stack, position, inline_skips = [root], 0, []
     while token := _TOKEN.match(page, position) if position < len(page) else None:
         position = token.end()
@@ -95,7 +110,7 @@ def parse(page: str) -> Node:
             position = page.find(">", position) + 1 or len(page)
             continue
         if text is not None:
-            if not top.skipped and not inline_skips:
+            if not inline_skips:
                 top.open_text.append(text)
             continue
         if tag is None:
@@ -128,14 +143,22 @@ def parse(page: str) -> Node:
             top = stack[-1]
             top.end_block()
             within = any(n.tag in CONTENT_TAGS for n in stack)
-            node = Node(tag, top.skipped or _is_skipped(tag, attributes, within))
-            top.parts.append(node)
+            node = Node(tag, _is_skipped(tag, attributes, within))
+            if tag not in DROPPED:
+                top.parts.append(node)
+            if tag in CONTENT_TAGS:
+                around[tag].append([n for n in stack if n.skipped])
             if tag in RAW_TEXT:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, position)
                 position = end.end() if end else len(page)
             elif not attributes.endswith("/"):
                 stack.append(node)
     _close(stack, 0)
+    for skipped in around.values():
+        # Where one article stands free, those in skipped elements are links to others or comments.
+        if all(skipped):
+            for node in chain(*skipped):
+                node.skipped = False
     return root
 
 
@@ -148,16 +171,18 @@ Shape = tuple[str, tuple["Shape", ...]]
 
 
 def fold(node: Node) -> tuple[Shape, list]:
-    """The folded shape of a tree, and for each node in order (page nodes, folded children)."""
+    """The folded shape of a tree, and for each node in order (page nodes, folded children).
+
+    The names of skipped elements end in an exclamation mark."""
     children: list[tuple[Shape, list]] = []
     for part in node.parts:
-        if isinstance(part, Node) and not part.skipped:
+        if isinstance(part, Node):
             shape, slots = fold(part)
             if children and children[-1][0] == shape:
                 _merge(children[-1][1], slots)
             else:
                 children.append((shape, slots))
-    return (node.tag, tuple(c[0] for c in children)), [[node], *[slot for _, slots in children for slot in slots]]
+    return (node.tag + "!" * node.skipped, tuple(c[0] for c in children)), [[node], *[slot for _, slots in children for slot in slots]]
 
 
 def _merge(slots: list, more: list) -> None:
@@ -217,7 +242,7 @@ def blocks(node: Node) -> Iterator[str]:
             yield from blocks(part)
 
 
-def main_text(page: str, reference: str | None, region: int | None, template: frozenset[str]) -> str:
+def main_text(page: str, reference: str | None, region: int | None, kept: list[int] | None, template: frozenset[str]) -> str:
     """The page's blocks inside the region of its host's wrapper; the whole body's where that cannot be aligned."""
     root = parse(page)
     shape, slots = fold(root)
@@ -225,6 +250,8 @@ def main_text(page: str, reference: str | None, region: int | None, template: fr
     if reference is not None and region is not None:
         places = {there: here for here, there in match(shape, read_shape(reference))[1]}
         nodes = slots[places[region]] if region in places else nodes
+        for node in chain(*[slots[places[k]] for k in kept or () if k in places]):
+            node.skipped = False
     if not any(True for n in nodes for _ in blocks(n)):
         nodes = [root]
     own = [b for n in nodes for b in blocks(n)]
@@ -233,18 +260,39 @@ def main_text(page: str, reference: str | None, region: int | None, template: fr
     return " ".join(own)
 
 
+def _places(shape: Shape, place: int = 0, skipped: frozenset[int] = frozenset()) -> Iterator[tuple[int, Shape]]:
+    """Each node with its place, without the subtrees at the skipped places."""
+    if place not in skipped:
+        yield place, shape
+        at = place + 1
+        for child in shape[1]:
+            yield from _places(child, at, skipped)
+            at += _size(child)
+
+
+def _mass(varying: dict[int, int], place: int, shape: Shape) -> int:
+    return sum(varying.get(k, 0) for k in range(place, place + _size(shape)))
+
+
+def read_places(shape: Shape, varying: dict[int, int]) -> tuple[list[int], set[int]]:
+    """The skipped elements to keep, as they hold most of the varying text of a host without articles, and all places that are read."""
+    skipped = {k: node for k, node in _places(shape) if node[0].endswith("!")}
+    read = dict(_places(shape, skipped=frozenset(skipped)))
+    if any(node[0] in CONTENT_TAGS and _mass(varying, k, node) for k, node in read.items()):
+        return [], set(read)
+    least = CONTENT_SHARE * sum(varying.values())
+    kept = [k for k, node in skipped.items() if _mass(varying, k, node) > least]
+    return kept, {k for k, _ in _places(shape, skipped=frozenset(skipped) - set(kept))}
+
+
 def choose_region(shape: Shape, varying: dict[int, int]) -> int:
     """The place of the smallest container that holds most of the varying characters."""
     place, node = 0, shape
-
-    def mass(start: int, size: int) -> int:
-        return sum(varying.get(k, 0) for k in range(start, start + size))
-
-    whole = mass(0, _size(shape))
+    whole = _mass(varying, 0, shape)
     while True:
         at, chosen = place + 1, None
         for child in node[1]:
-            if child[0] in CONTAINERS and mass(at, _size(child)) > CONTENT_SHARE * whole:
+            if child[0].rstrip("!") in CONTAINERS and _mass(varying, at, child) > CONTENT_SHARE * whole:
                 chosen = (at, child)
             at += _size(child)
         if not chosen or node[0] in CONTENT_TAGS:
@@ -277,12 +325,20 @@ def _write_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _choose_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        regions = [choose_region(read_shape(s), dict(v or ())) for s, v in zip(batch.column("reference").to_pylist(), batch.column("varying").to_pylist())]
-        yield batch.select(["host", "reference", "template"]).append_column("region", pa.array(regions, pa.int32()))
+        rows = []
+        for reference, slots in zip(batch.column("reference").to_pylist(), batch.column("slots").to_pylist()):
+            shape, slots = read_shape(reference), slots or []
+            kept, read = read_places(shape, {s["slot"]: s["varying"] for s in slots})
+            slots = [s for s in slots if s["slot"] in read]
+            region = choose_region(shape, {s["slot"]: s["varying"] for s in slots})
+            rows.append((region, kept, sorted({block for s in slots for block in s["template"]})))
+        kinds = (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.string()))
+        columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, kinds)]
+        yield pa.RecordBatch.from_arrays([*batch.select(["host", "reference"]).columns, *columns], ["host", "reference", "region", "kept", "template"])
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, reference, template, region) for each host of the pages (host, html).
+    """(host, reference, region, kept, template) for each host of the pages (host, html).
 
     Equal pages count once when blocks are compared.  A host's template is bounded: a
     block belongs to it only if it recurs on at least half of the distinct pages."""
@@ -301,13 +357,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("is_template"), F.col("n_chars")).otherwise(0)).alias("varying"),
         F.collect_set(F.when(F.col("is_template"), F.col("block"))).alias("template"),
     )
-    by_host = by_slot.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "varying"))).alias("varying"),
-        F.array_distinct(F.flatten(F.collect_list("template"))).alias("template"),
-    )
-    wrappers = references.join(by_host, "host", "left")
-    return wrappers.select("host", "reference", F.coalesce("template", F.array().cast("array<string>")).alias("template"), "varying").mapInArrow(
-        _choose_regions, "host string, reference string, template array<string>, region int"
+    by_host = by_slot.groupBy("host").agg(F.collect_list(F.struct("slot", "varying", "template")).alias("slots"))
+    return references.join(by_host, "host", "left").select("host", "reference", "slots").mapInArrow(
+        _choose_regions, "host string, reference string, region int, kept array<int>, template array<string>"
     )
 
 
@@ -326,14 +378,14 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     )
     wrappers = _bounded(induce_wrappers(rows.select("host", "html")).checkpoint())
     kind = dict(rows.dtypes)["page_id"]
-    joined = rows.join(wrappers, "host").select("page_id", "url", "html", "reference", "region", "template")
+    joined = rows.join(wrappers, "host").select("page_id", "url", "html", "reference", "region", "kept", "template")
     return joined.mapInArrow(_extract, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [
-            main_text(page.as_py(), reference.as_py(), region.as_py(), frozenset(template.as_py()))
-            for page, reference, region, template in zip(*batch.columns[2:])
+            main_text(page.as_py(), reference.as_py(), region.as_py(), kept.as_py(), frozenset(template.as_py()))
+            for page, reference, region, kept, template in zip(*batch.columns[2:])
         ]
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])

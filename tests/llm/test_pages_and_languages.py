@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from invsync.llm import html_extraction, language_id, warc
 
 FRAME = (
@@ -31,6 +33,24 @@ def test_template_blocks_are_dropped_where_no_element_names_the_article(spark):
     assert found == {i: f"Own words of page {i} that go on for a while" for i in range(12)}
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        "<div class='content-sidebar-wrap'><article>{0}</article></div>",
+        "<div class='site-content no-sidebar'><div>{0}</div></div>",
+        "<div class='content sidebar'><main>{0}</main></div>",
+        "<form id='page'><div class='widget'>{0}</div></form>",
+        "<article><header class='entry-header'>{0}</header></article><div class='related'><article>Other</article></div>",
+    ],
+)
+def test_elements_that_hold_the_content_are_not_skipped(spark, wrapped):
+    text = "<h1>Title {0}</h1><p>Own words of page {0} that go on for a while</p>"
+    pages = [(i, "http://d.example/", FRAME.format(i, wrapped.format(text.format(i)))) for i in range(6)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(table).collect()}
+    assert found == {i: f"Title {i} Own words of page {i} that go on for a while" for i in range(6)}
+
+
 def test_archives_hold_each_large_payload_once(spark, scratch_dir):
     large = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 80
     rows = [(1, "http://a/\nx", large), (2, None, large), (3, "http://b", "small"), (4, "http://b", "small"), (5, "http://c", None), (9, "http://d", large)]
