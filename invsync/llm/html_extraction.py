@@ -6,7 +6,8 @@
 2. Simple tree matching aligns every page with the reference of its host.  A block
    whose text recurs in the same slot on most of the host's distinct pages belongs to
    the template; all others are varying content.
-3. The wrapper of a host is the smallest container that holds most of the varying text.
+3. The wrapper of a host is the article that holds most of the varying text or, where no
+   element names it, the smallest container that holds all of it.
    A page's main text is what fills that container, without parts whose element or
    class names mark them as navigation, notices, adverts, forms or comments.  A marked
    part is kept where it holds the page's article or most of the host's varying text.
@@ -286,18 +287,16 @@ def read_places(shape: Shape, varying: dict[int, int]) -> tuple[list[int], set[i
 
 
 def choose_region(shape: Shape, varying: dict[int, int]) -> int:
-    """The place of the smallest container that holds most of the varying characters."""
-    place, node = 0, shape
+    """The place of the article that holds most of the varying characters, or else of the smallest container that holds them all."""
     whole = _mass(varying, 0, shape)
-    while True:
-        at, chosen = place + 1, None
-        for child in node[1]:
-            if child[0].rstrip("!") in CONTAINERS and _mass(varying, at, child) > CONTENT_SHARE * whole:
-                chosen = (at, child)
-            at += _size(child)
-        if not chosen or node[0] in CONTENT_TAGS:
+    for place, node in _places(shape):
+        if node[0] in CONTENT_TAGS and _mass(varying, place, node) > CONTENT_SHARE * whole:
             return place
-        place, node = chosen
+    region = 0
+    for place, node in _places(shape):
+        if whole and node[0].rstrip("!") in CONTAINERS and _mass(varying, place, node) == whole:
+            region = place
+    return region
 
 
 def _host(url: str) -> Column:

@@ -51,6 +51,14 @@ def test_elements_that_hold_the_content_are_not_skipped(spark, wrapped):
     assert found == {i: f"Title {i} Own words of page {i} that go on for a while" for i in range(6)}
 
 
+def test_headline_and_lead_beside_the_longest_part_stay(spark):
+    body = "<div><h1>Title {0}</h1><div class='lead'>Lead {0}</div><div class='body'><h2>Part {0}</h2><p>Own words of page {0} that go on</p></div></div>"
+    pages = [(i, "http://e.example/", FRAME.format(i, body.format(i))) for i in range(6)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(table).collect()}
+    assert found == {i: f"Title {i} Lead {i} Part {i} Own words of page {i} that go on" for i in range(6)}
+
+
 def test_archives_hold_each_large_payload_once(spark, scratch_dir):
     large = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 80
     rows = [(1, "http://a/\nx", large), (2, None, large), (3, "http://b", "small"), (4, "http://b", "small"), (5, "http://c", None), (9, "http://d", large)]
