@@ -80,3 +80,23 @@ def test_similar_notices_are_told_apart(spark):
     text = "This work is licensed under the GNU General Public License, version 3."
     found = license_scan.scan_licenses(docs(spark, text), license_scan.license_templates(spark)).collect()
     assert [r["license"] for r in found] == ["GPL-3.0"]
+
+
+def test_standard_headers_get_their_own_license(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    want = {
+        header.format("program", "General", "2"): "GPL-2.0",
+        header.format("program", "General", "3"): "GPL-3.0",
+        header.format("program", "Affero General", "3"): "AGPL-3.0",
+        header.format("library", "Lesser General", "3"): "LGPL-3.0",
+        header.format("library", "Lesser General", "2.1"): "LGPL-2.1",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n Copyright (C) 1989, 1991": "GPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "// SPDX-License-Identifier: ISC": "ISC",
+    }
+    found = license_scan.scan_licenses(docs(spark, *want), license_scan.license_templates(spark)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["license"]) for r in found] == list(enumerate(want.values()))
