@@ -44,6 +44,15 @@ def test_only_good_prose_stays(spark):
     assert quality_rules.keep_good(table.limit(0)).count() == 0
 
 
+def test_clean_prose_stays_in_any_language_and_length(spark):
+    short = "Bright kettles hummed while seven patient gardeners watered tall purple lupins"
+    polish = " ".join(f"młynarz{i} karmił{i} gołębie{i}" for i in range(20))
+    refrain = "\n".join(f"Waves{i} rolled{i} past{i} harbour{i} lights{i}\nHo!" for i in range(6))
+    rows = [(0, short, "en"), (1, polish, "pl"), (2, refrain, "en"), (3, polish, "en")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r["doc_id"] for r in quality_rules.keep_good(table).collect()) == [0, 1, 2]
+
+
 def jump(key: int, shards: int) -> int:
     at, following, key = -1, 0, key % 2**64
     while following < shards:
