@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of Parquet tables: ``documents``, ``pages`` and ``benchmark``.
+"""Corpus jobs over a folder of Parquet tables: ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Each function takes (spark, folder) and runs one operator over its whole table.
 """
@@ -13,16 +13,20 @@ from invsync.llm import (
     decontamination,
     html_extraction,
     language_id,
+    lexical_search,
     license_scan,
     near_duplicates,
+    packing,
     quality_rules,
     secret_scan,
     sentence_pieces,
     sharding,
+    vector_codes,
     warc,
 )
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,3 +87,19 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 40 shards."""
     return sharding.shard_documents(read(spark, folder, "documents"))
+
+
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return lexical_search.search_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' tokens as sequences of power-of-two length."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return packing.packing_digest(read(spark, folder, "documents"), tokenizer)
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of four codebook entries, with its error."""
+    return vector_codes.compress_vectors(read(spark, folder, "embeddings"))
