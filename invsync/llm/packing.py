@@ -23,7 +23,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 # Sequences of a bucket are numbered in this many independent groups.
 NUMBER_GROUPS = 1 << 14
-_BATCH_CHARS = 1 << 20
+# A task forgets its words once it knows this many.
+KNOWN_WORDS = 500_000
+_FLUSH_BYTES = 4 << 20
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -32,24 +34,36 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-@lru_cache(2)
-def _tokenizer(path: str) -> Tokenizer:
-    # A task has one core; the library would start threads for all of the machine's.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path)
+class WordCoder:
+    """Encodes texts as the tokenizer does, but each word only once while it is remembered.
+
+    Where a tokenizer drops white space, a text's ids are those of its words in turn."""
 
+    def __init__(self, path: str):
+        # A task has one core; the library would start threads for all of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.by_word = self._ids(" a \n b ") == self._ids("a") + self._ids("b")
+        self.known: dict[str, bytes] = {}
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in lists of about a million characters, so that few encodings are held at once."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= _BATCH_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            return self._ids(text)
+        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            self.known[word] = self._ids(word)
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(2)
+def _coder(path: str) -> WordCoder:
+    return WordCoder(path)
 
 
 def token_pieces(
@@ -62,25 +76,25 @@ def token_pieces(
     one token.  ``longest`` is a power of two.  Repeated rows are cut each."""
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
+    names = ["doc_id", "start", "length", "ids", "doc_tokens"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _tokenizer(tokenizer)
+        coder, last = _coder(tokenizer), np.array([end], "<u4").tobytes()
         for batch in batches:
-            first = 0
-            for group in _groups(batch.column(1).to_pylist()):
-                rows, owners = [], []
-                for i, encoding in enumerate(coder.encode_batch_fast(group, add_special_tokens=False), first):
-                    ids = np.array([*encoding.ids, end], "<u4")
-                    start = 0
-                    for length in piece_lengths(len(ids), longest):
-                        owners.append(i)
-                        rows.append((start, length, ids[start : start + length].tobytes(), len(ids)))
-                        start += length
-                first += len(group)
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owners)), *columns], ["doc_id", "start", "length", "ids", "doc_tokens"]
-                )
+            owners, rows, size = [], [], 0
+            for i, value in enumerate(batch.column(1)):
+                ids = coder.encode(value.as_py()) + last
+                start = 0
+                for length in piece_lengths(len(ids) // 4, longest):
+                    owners.append(i)
+                    rows.append((start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4))
+                    start += length
+                size += len(ids)
+                if size >= _FLUSH_BYTES or i + 1 == len(batch):
+                    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
+                    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), *columns], names)
+                    owners, rows, size = [], [], 0
 
     kind = dict(narrow.dtypes)["doc_id"]
     return narrow.mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")

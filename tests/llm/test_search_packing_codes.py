@@ -85,8 +85,16 @@ def test_pieces_are_powers_of_two():
         assert len(set(lengths) - {4096}) == len([n for n in lengths if n < 4096])
 
 
+def test_tokenizers_that_keep_white_space_see_whole_texts(tokenizer):
+    coder = packing.WordCoder(os.path.join(os.path.dirname(tokenizer), "byte_bpe_50k.json"))
+    text = "Some  words\n and more "
+    assert not coder.by_word and packing.WordCoder(tokenizer).by_word
+    assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_restore_every_document(spark, tokenizer):
-    texts = ["Hello  World", None, "", "naïve 😀 <b>", "word and more " * 5000, "Hello  World"]
+    texts = ["Hello  World", None, "", "naïve 😀 <b>", "word and more " * 5000, "Hello  World",
+        "A\u0301 \u0301b ΟΔΟΣ ΟΔΟΣ. İ\x1cx\u3000y\r\nz <|endoftext|> it's\u00a0'S don't\t'll"]
     docs = spark.createDataFrame([(i, t, "?", 0) for i, t in enumerate(texts)] + [(0, texts[0], "?", 0)], "doc_id bigint, text string, length string, start int")
     library = Tokenizer.from_file(tokenizer)
     pieces = packing.pack_documents(docs, tokenizer).collect()
