@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 # Sequences of a bucket are numbered in this many independent groups.
 NUMBER_GROUPS = 1 << 14
-# A task forgets its words once it knows this many.
+# Once a task knows this many words, it forgets those that it has not met since the last time.
 KNOWN_WORDS = 500_000
 _FLUSH_BYTES = 4 << 20
 
@@ -43,21 +44,25 @@ class WordCoder:
         # A task has one core; the library would start threads for all of the machine's.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = self._ids(" a \n b ") == self._ids("a") + self._ids("b")
+        spaced, *single = self._ids([" a \n b ", "a", "b"])
+        self.by_word = spaced == b"".join(single)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [pack(f"<{len(e)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            return self._ids(text)
+            return self._ids([text])[0]
         words = text.replace("\n", " ").split(" ")
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self._ids(word)
+            self.known, self.older = {}, self.known
+        if new := set(words).difference(self.known):
+            self.known.update((word, self.older[word]) for word in new.intersection(self.older))
+            new = list(new.difference(self.older))
+            self.known.update(zip(new, self._ids(new)))
         return b"".join(map(self.known.__getitem__, words))
 
 

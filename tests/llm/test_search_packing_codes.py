@@ -92,6 +92,13 @@ def test_tokenizers_that_keep_white_space_see_whole_texts(tokenizer):
     assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_forgotten_words_are_encoded_again(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
+    coder = packing.WordCoder(tokenizer)
+    for text in ["one two three four", "one five", "six one seven eight", "two nine", "one two"] * 2:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_restore_every_document(spark, tokenizer):
     texts = ["Hello  World", None, "", "naïve 😀 <b>", "word and more " * 5000, "Hello  World",
         "A\u0301 \u0301b ΟΔΟΣ ΟΔΟΣ. İ\x1cx\u3000y\r\nz <|endoftext|> it's\u00a0'S don't\t'll"]
