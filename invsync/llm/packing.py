@@ -60,7 +60,7 @@ class WordCoder:
         if len(self.known) > KNOWN_WORDS:
             self.known, self.older = {}, self.known
         if new := set(words).difference(self.known):
-            self.known.update((word, self.older[word]) for word in new.intersection(self.older))
+            self.known.update((word, self.older[word]) for word in new if word in self.older)
             new = list(new.difference(self.older))
             self.known.update(zip(new, self._ids(new)))
         return b"".join(map(self.known.__getitem__, words))
