@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 NEW_ID_BIT = 1 << 62
 
 
-def new_id(resource: str, *keys: str | Column) -> Column:
+def new_id(resource: str | Column, *keys: str | Column) -> Column:
     """An id that depends on the resource and the natural key alone.
 
     Parents and children can compute it apart from each other, and a repeated

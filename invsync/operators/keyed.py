@@ -99,3 +99,12 @@ def stored_by_key(stored: DataFrame, keys: Sequence[str], values: Sequence[str],
     aggs = [F.count(F.lit(1)).alias("matches"), F.min(id_col).alias("stored_id")]
     aggs += [F.max_by(F.col(v), F.col(id_col)).alias(f"stored_{v}") for v in values]
     return live.groupBy(*keys).agg(*aggs)
+
+
+def own_key_unless(present: Column, key: Column, *order: str) -> Column:
+    """``key`` as text where ``present``, else a text that no key and no other row has.
+
+    Rows that need no partner in an outer join would otherwise share the null key and
+    meet in one task.
+    """
+    return F.when(present, key.cast("string")).otherwise(F.concat(F.lit("\0"), F.to_json(F.struct(*order))))

@@ -20,6 +20,7 @@ from invsync.functions.text import is_blank, title_case, trim_ws, is_single_case
 from invsync.operators.identity import new_id
 from invsync.operators.keyed import flag_last, last_per_key, stored_by_key
 from invsync.operators.merge import PREVIEW, Compare, counts_by_outcome, merge_outcomes, merged_table
+from invsync.operators.tree import walk_up
 from invsync.session import work_dir
 from invsync.sources.collections import RECORD_POS, records
 from invsync.sources.tables import read_table
@@ -644,47 +645,9 @@ def link_parents(sites: DataFrame) -> DataFrame:
 
 
 def walk_to_roots(linked: DataFrame) -> DataFrame:
-    """Depth and top ancestor of every node by pointer jumping.
-
-    Each node tracks an ancestor ``cur`` and its distance.  In a round every
-    unfinished node looks at its ancestor: if the ancestor has finished, the
-    node finishes with the ancestor's root and summed depth; otherwise it
-    jumps to the ancestor's ancestor.  A chain of length d resolves in about
-    log2(d) rounds, each one equi-join.  Nodes on (or leading into) a parent
-    cycle never finish and get null depth and root.
-    """
+    """Depth and top ancestor of every site; both are null on a parent cycle and below it."""
     key = ["source_url", "id"]
-    done0 = F.col("parent_id").isNull()
-    state = linked.select(
-        *key, "name",
-        F.col("parent_id").alias("cur"),
-        F.when(done0, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        F.when(done0, F.col("id")).alias("root"),
-    )
-    n = linked.count()
-    for _ in range(max(1, n.bit_length() + 1)):
-        anc = state.select(
-            "source_url", F.col("id").alias("cur"), F.col("cur").alias("a_cur"),
-            F.col("dist").alias("a_dist"), F.col("root").alias("a_root"),
-        )
-        j = state.join(anc, ["source_url", "cur"], "left")
-        active = F.col("cur").isNotNull()
-        finishes = active & F.col("a_root").isNotNull()
-        state = j.select(
-            *key, "name",
-            F.when(finishes, F.lit(None).cast("string")).when(active, F.col("a_cur")).otherwise(F.col("cur")).alias("cur"),
-            F.when(active & F.col("a_dist").isNotNull(), F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(finishes, F.col("a_root")).otherwise(F.col("root")).alias("root"),
-        )
-        state = state.checkpoint()
-        if state.where(F.col("cur").isNotNull()).limit(1).count() == 0:
-            break
-    finished = F.col("root").isNotNull()
-    return state.select(
-        *key, "name",
-        F.when(finished, F.col("dist")).cast("int").alias("depth"),
-        F.when(finished, F.col("root")).alias("root"),
-    )
+    return linked.select(*key, "name").join(walk_up(linked, "id", "parent_id", ["source_url"]), key)
 
 
 def site_tree(spark: SparkSession, base: str) -> DataFrame:

@@ -157,3 +157,35 @@ def server_components(spark: SparkSession, base: str, out_dir: str) -> dict[str,
     modules.write.mode("errorifexists").parquet(f"{out_dir}/modules")
     servers.derive_power_ports(spark, base).write.mode("errorifexists").parquet(f"{out_dir}/power_ports")
     return {n: f"{out_dir}/{n}" for n in ["inventory_item_roles", "inventory_items", "manufacturers", "module_types", "module_bays", "modules", "power_ports"]}
+
+
+def region_tree(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Write the region tree level by level, so that parents stand before their children, the regions
+    on or below a cycle, and the stored records with new regions and parents."""
+    from invsync.plans import regions
+
+    exported = regions.exported_records(spark, base, regions.REGIONS)
+    tree = regions.region_tree(exported, regions.stored_regions(spark, base)).checkpoint()
+    deepest = tree.agg(F.max("depth")).first()[0]
+    rows = tree.select("id", "slug", "name", "parent_id", "depth", "created")
+    for level in range(0 if deepest is None else deepest + 1):
+        rows.where(F.col("depth") == level).write.mode("append").parquet(f"{out_dir}/regions")
+    rows.where("depth is null").write.mode("errorifexists").parquet(f"{out_dir}/region_cycles")
+    regions.merged_regions(tree, read_table(spark, base, "inv_records")).write.mode("errorifexists").parquet(f"{out_dir}/records")
+    outcome = F.when(F.col("depth").isNull(), "error").when(F.col("created"), "created").otherwise("noop")
+    _append_outcomes(tree.select("slug", outcome.alias("outcome")), out_dir, "regions")
+    return {name: f"{out_dir}/{name}" for name in ("regions", "region_cycles", "records", "outcomes")}
+
+
+def replicated_inventory(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge another inventory's export into the stored records, VLANs, addresses and devices."""
+    from invsync.plans import replication
+
+    out = replication.replication_outcomes(spark, base).checkpoint()
+    stored = {name: read_table(spark, base, f"inv_{name}") for name in ("records", "vlans", "addresses", "devices")}
+    for name, table in replication.replicated_tables(out, **stored).items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    for resource in replication.RESOURCES:
+        rows = out.where(F.col("resource") == resource)
+        _append_outcomes(rows.select(*replication.RECORD_POS, "id", "outcome", "reason"), out_dir, resource)
+    return {name: f"{out_dir}/{name}" for name in (*stored, "outcomes")}

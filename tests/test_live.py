@@ -60,6 +60,7 @@ def changes(spark, path: str) -> dict:
         (live.address_registrations, {"inv_addresses": "ip_addresses"}),
         (live.dimensions_and_machines, {"inv_records": "records"}),
         (live.campus_devices, {"inv_devices": "devices"}),
+        (live.replicated_inventory, {"inv_records": "records", "inv_vlans": "vlans", "inv_addresses": "addresses", "inv_devices": "devices"}),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )
