@@ -207,40 +207,3 @@ def appliances(spark: SparkSession, base: str) -> DataFrame:
 def union_appliances(spark: SparkSession, base: str) -> DataFrame:
     """Cloud network appliances in one VM-like shape."""
     return appliances(spark, base)
-
-
-def sync_cloud(spark: SparkSession, base: str) -> DataFrame:
-    """Cloud prefixes, VMs, appliances and unattached NICs, with the outcome a
-    merge would give: addresses against stored addresses, disks against
-    stored virtual disks; prefixes and VMs have no stored table here, so they
-    are created.  One row per desired object."""
-    vms = records(spark, base, "cloud_vms")
-    nics = records(spark, base, "cloud_nics")
-    pips = records(spark, base, "cloud_public_ips")
-    p = prefixes(records(spark, base, "cloud_vnets")).select(
-        F.lit("prefixes").alias("object"), F.col("prefix").alias("key"), F.lit("created").alias("outcome")
-    )
-    v = _last_by_id(vms).select(F.lit("virtual_machines").alias("object"), F.col("name").alias("key"), F.lit("created").alias("outcome"))
-    addrs = vm_addresses(vms, nics, pips).unionByName(
-        unattached(nics).where(F.col("address").isNotNull()).select(
-            F.col("nic_id").alias("vm_id"), F.lit(0).alias("nic_pos"), F.lit(0).alias("cfg_pos"), F.lit("private").alias("kind"),
-            F.col("name").alias("nic_name"), "address",
-        )
-    )
-    stored_addr = read_table(spark, base, "inv_addresses").groupBy("address").agg(F.count(F.lit(1)).alias("n"))
-    a = addrs.select("address").distinct().join(stored_addr, "address", "left").select(
-        F.lit("ip_addresses").alias("object"), F.col("address").alias("key"),
-        F.when(F.col("n").isNull(), F.lit("created")).when(F.col("n") > 1, F.lit("error")).otherwise(F.lit("noop")).alias("outcome"),
-    )
-    vm_names = _last_by_id(vms).select(F.col("id").alias("vm_id"), F.col("name").alias("virtual_machine"))
-    d = disks(vms).join(vm_names, "vm_id").groupBy("virtual_machine", "name").agg(F.max("size_mb").alias("size"))
-    sd = read_table(spark, base, "inv_vdisks").groupBy("virtual_machine", "name").agg(
-        F.count(F.lit(1)).alias("n"), F.max_by("size", "id").alias("s_size")
-    )
-    dd = d.join(sd, ["virtual_machine", "name"], "left").select(
-        F.lit("virtual_disks").alias("object"), F.concat_ws("/", "virtual_machine", "name").alias("key"),
-        F.when(F.col("n").isNull(), F.lit("created")).when(F.col("n") > 1, F.lit("error"))
-        .when(~F.col("size").eqNullSafe(F.col("s_size")), F.lit("updated")).otherwise(F.lit("noop")).alias("outcome"),
-    )
-    ap = appliances(spark, base).select(F.lit("virtual_machines").alias("object"), F.col("name").alias("key"), F.lit("created").alias("outcome"))
-    return p.unionByName(v).unionByName(a).unionByName(dd).unionByName(ap)

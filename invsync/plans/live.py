@@ -189,3 +189,32 @@ def replicated_inventory(spark: SparkSession, base: str, out_dir: str) -> dict[s
         rows = out.where(F.col("resource") == resource)
         _append_outcomes(rows.select(*replication.RECORD_POS, "id", "outcome", "reason"), out_dir, resource)
     return {name: f"{out_dir}/{name}" for name in (*stored, "outcomes")}
+
+
+def _write_tree(outcomes: dict[str, DataFrame], stored: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    from invsync.plans import machine_trees
+
+    tables = machine_trees.merged_tables(outcomes, stored)
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    for name, rows in outcomes.items():
+        _append_outcomes(machine_trees.outcome_rows({name: rows}).drop("object"), out_dir, name)
+    return {name: f"{out_dir}/{name}" for name in (*tables, "outcomes")}
+
+
+def hypervisors(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge clusters, hosts and virtual machines with their interfaces, trunk VLANs and disks."""
+    from invsync.plans import machine_trees
+
+    outcomes = {name: rows.checkpoint() for name, rows in machine_trees.hypervisor_outcomes(spark, base).items()}
+    return _write_tree(outcomes, machine_trees.stored_tables(spark, base), out_dir)
+
+
+def clouds(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge cloud prefixes, and machines with their interfaces, addresses and disks."""
+    from invsync.plans import machine_trees
+
+    outcomes = {name: rows.checkpoint() for name, rows in machine_trees.cloud_outcomes(spark, base).items()}
+    stored = machine_trees.stored_tables(spark, base)
+    stored["records"] = machine_trees.merged_prefixes(outcomes["prefixes"], stored["records"])
+    return _write_tree(outcomes, stored, out_dir)

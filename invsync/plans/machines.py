@@ -20,14 +20,14 @@ SYNC_TAG = "Synced"
 
 def hypervisor_machines(vms: DataFrame) -> DataFrame:
     return vms.select(
-        *RECORD_POS, F.substring(vstr("name"), 1, 64).alias("name"), vstr("cluster").alias("cluster"),
+        *RECORD_POS, vstr("id").alias("vm_id"), F.substring(vstr("name"), 1, 64).alias("name"), vstr("cluster").alias("cluster"),
         F.when(vstr("powerState") == "poweredOn", F.lit("active")).otherwise(F.lit("offline")).alias("status"),
     )
 
 
 def cloud_machines(vms: DataFrame) -> DataFrame:
     return vms.select(
-        *RECORD_POS, F.substring(vstr("name"), 1, 64).alias("name"), cloud_cluster(vstr("location")).alias("cluster"),
+        *RECORD_POS, vstr("id").alias("vm_id"), F.substring(vstr("name"), 1, 64).alias("name"), cloud_cluster(vstr("location")).alias("cluster"),
         cloud_status(power_codes()).alias("status"),
     )
 

@@ -52,8 +52,8 @@ def host_nic_vlans(spark: SparkSession, base: str) -> DataFrame:
     return j.select("source_url", "host_id", "device", _vlan(vlan).alias("vlan_id"))
 
 
-def guest_nic_labels(spark: SparkSession, base: str) -> DataFrame:
-    """Each guest NIC named from the virtual hardware with the same MAC."""
+def labelled_nics(spark: SparkSession, base: str) -> DataFrame:
+    """Guest NICs with the label of their virtual hardware, their network and its VLAN."""
     g = records(spark, base, "guest_nics")
     hw = records(spark, base, "vm_hardware").select("source_url", "vm_id", F.upper("macAddress").alias("mac"), "label", "page", "pos")
     labels = hw.where(F.col("mac").isNotNull()).groupBy("source_url", "vm_id", "mac").agg(
@@ -69,9 +69,15 @@ def guest_nic_labels(spark: SparkSession, base: str) -> DataFrame:
         *RECORD_POS, "vm_id", "mac", "label",
         F.col("hit").isNull().alias("guest_only"),
         F.when(F.coalesce(agree, F.lit(False)), _vlan(F.col("lo"))).alias("vlan_id"),
+        "network",
     )
 
 
+def guest_nic_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Each guest NIC named from the virtual hardware with the same MAC."""
+    return labelled_nics(spark, base).drop("network")
+
+
 def collect_tagged_vlans(spark: SparkSession, base: str) -> DataFrame:
     """Per host, its valid VLAN ids ascending, as a tagged trunk list."""
     pg = portgroups(spark, base).where(F.col("vlan_id").between(1, 4094) & F.col("owner_id").isNotNull())
@@ -80,18 +86,6 @@ def collect_tagged_vlans(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def apply_tagged_vlans(interfaces: DataFrame, tagged: DataFrame, host_interfaces: DataFrame) -> DataFrame:
-    """Replace the trunk list of each host's interfaces; hosts without ids keep theirs.
-
-    ``host_interfaces`` maps ``host_id`` to stored interface ``id``.
-    """
-    upd = host_interfaces.join(tagged, "host_id").select("id", F.col("tagged_vlans").alias("_tv"), F.col("mode").alias("_mode"))
-    j = interfaces.join(upd, "id", "left")
-    return j.withColumn("tagged_vlans", F.coalesce("_tv", "tagged_vlans")).withColumn(
-        "mode", F.coalesce("_mode", "mode")
-    ).drop("_tv", "_mode")
-
-
 def resolve_vlans(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Resolve (vid, site) requests against stored global and site VLANs.
 
@@ -136,6 +130,7 @@ def desired_disks(d: DataFrame) -> DataFrame:
     kb = F.col("capacityInKB")
     return d.select(
         *RECORD_POS,
+        "vm_id",
         F.col("vm_name").alias("virtual_machine"),
         F.col("label").alias("name"),
         F.floor(kb.try_cast("decimal(38,6)") / 1024).cast("bigint").alias("size"),
@@ -197,28 +192,3 @@ def convert_units(spark: SparkSession, base: str) -> DataFrame:
         to_mb(F.col("capacityInKB")).alias("size_mb"),
     )
     return mem.unionByName(disk)
-
-
-def sync_virtualization(spark: SparkSession, base: str) -> DataFrame:
-    """Hypervisor objects with the outcome a merge would give: host NIC and
-    guest NIC VLANs resolved, VLAN requests resolved against stored VLANs,
-    and VM disks merged.  One row per object and key."""
-    vlans = resolve_scoped_vlan(spark, base).select(
-        F.lit("vlans").alias("object"), F.concat_ws("/", F.col("vid").cast("string"), F.coalesce("site", F.lit(""))).alias("key"),
-        F.col("resolution").alias("outcome"),
-    )
-    disks = disk_outcomes(spark, base).select(
-        F.lit("virtual_disks").alias("object"), F.concat_ws("/", "virtual_machine", "name").alias("key"), "outcome"
-    )
-    host_nics = host_nic_vlans(spark, base).select(
-        F.lit("interfaces").alias("object"), F.concat_ws("/", "host_id", "device").alias("key"),
-        F.when(F.col("vlan_id").isNull(), F.lit("no_vlan")).otherwise(F.lit("tagged")).alias("outcome"),
-    )
-    guest = guest_nic_labels(spark, base).select(
-        F.lit("vm_interfaces").alias("object"), F.concat_ws("/", "vm_id", "mac").alias("key"),
-        F.when(F.col("guest_only"), F.lit("guest_only_interface")).otherwise(F.lit("labelled")).alias("outcome"),
-    )
-    trunks = collect_tagged_vlans(spark, base).select(
-        F.lit("host_trunks").alias("object"), F.col("host_id").alias("key"), F.lit("tagged").alias("outcome")
-    )
-    return vlans.unionByName(disks).unionByName(host_nics).unionByName(guest).unionByName(trunks)

@@ -60,6 +60,8 @@ def changes(spark, path: str) -> dict:
         (live.address_registrations, {"inv_addresses": "ip_addresses"}),
         (live.dimensions_and_machines, {"inv_records": "records"}),
         (live.campus_devices, {"inv_devices": "devices"}),
+        (live.hypervisors, {"inv_records": "records", "inv_devices": "devices", "inv_interfaces": "interfaces", "inv_vdisks": "vdisks"}),
+        (live.clouds, {"inv_records": "records", "inv_interfaces": "interfaces", "inv_addresses": "addresses", "inv_vdisks": "vdisks"}),
         (live.replicated_inventory, {"inv_records": "records", "inv_vlans": "vlans", "inv_addresses": "addresses", "inv_devices": "devices"}),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
@@ -73,7 +75,7 @@ def test_second_run_on_its_own_output_changes_nothing(spark, small_dir, scratch_
         assert table.where("id is null").count() == 0 and table.count() == table.select("id").distinct().count()
     second = run(spark, next_run_folder(spark, small_dir, scratch_dir, **written), f"{scratch_dir}/second")
     assert changes(spark, second["outcomes"]) == {}
-    if "inv_interfaces" in written:
+    if {"inv_interfaces", "inv_devices"} <= set(written):
         ports, devices = spark.read.parquet(first["interfaces"]), spark.read.parquet(first["devices"])
         assert ports.where("vm_id is null").join(devices, ports["device_id"] == devices["id"], "left_anti").count() == 0
 
