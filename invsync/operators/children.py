@@ -46,9 +46,10 @@ def merge_children(
 
     ``children`` has ``on`` and ``ord``, their order; ``keys`` may hold ``parent_type`` and
     ``parent_id``.  Children are ``skipped`` below a parent that wasn't accepted (``parent_failed``)
-    or that nobody reports (``parent_missing``).
+    or that nobody reports (``parent_missing``).  The merge reads them several times, so they are
+    checkpointed with their parents first.
     """
-    placed = children.join(parents, list(on), "left")
+    placed = children.join(parents, list(on), "left").checkpoint()
     blocked = F.coalesce(F.col("parent_outcome").isin(BLOCKING), F.lit(True))
     merged = merge_outcomes(placed.where(~blocked), stored, keys, ["ord"], compare, labels)
     stopped = placed.where(blocked).withColumns(
