@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import md5
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 5
 CONTENT_SHARE = 0.5
+# Elements nested deeper than this are read as part of the one at this depth, as browsers do.
+MAX_DEPTH = 200
 # One wrapper takes a few hundred bytes; more hosts than this are joined by a shuffle.
 BROADCAST_HOSTS = 20_000
 
@@ -60,9 +63,9 @@ def _whole_names(words: str) -> re.Pattern:
 
 
 _BOILERPLATE = (
-    "ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu|breadcrumbs?|sidebar|side|footer|comments?|discussion|replies|"
+    "ads?|advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|promo(?:s|ted|tions?)?|nav(?:s|bar|igation)?|menu|breadcrumbs?|sidebar|side|footer|comments?|discussion|replies|"
     "respond|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|"
-    "social|related|recommended|widget|pagination|pager|toolbar|skip[a-z]*"
+    "social|related|recommended|widget|pagination|pager|toolbar|skip(?:links?|nav)?"
 )
 # Inside an article a header holds its headline.
 ARTICLE_BOILERPLATE_NAME = _whole_names(_BOILERPLATE)
@@ -98,8 +101,9 @@ def _is_skipped(tag: str, attributes: str, inside_content: bool) -> bool:
 def parse(page: str) -> Node:
     """The block tree of a page.  Unclosed and stray tags are tolerated; inline tags leave their text in place.
 
-    An element around the page's articles or its main element is not skipped."""
-    root = Node("html")
+    An element around the page's articles or its main element is not skipped, nor is inline text
+    within them or within a sentence."""
+    root, deeper = Node("html"), _Deeper()
     around: dict[str, list[list[Node]]] = {tag: [] for tag in CONTENT_TAGS}
     stack, position, inline_skips = [root], 0, []
     while token := _TOKEN.match(page, position) if position < len(page) else None:
@@ -120,32 +124,34 @@ def parse(page: str) -> Node:
         if tag == "br" or tag == "hr":
             top.open_text.append(" ")
         elif tag in INLINE:
-            if not closing and (inline_skips or _is_skipped(tag, attributes, True)) and not attributes.endswith("/"):
-                inline_skips.append(tag)
+            if not closing and not attributes.endswith("/") and (inline_skips or _is_skipped(tag, attributes, True)):
+                if inline_skips or not (_is_within(stack) or "".join(top.open_text).strip()):
+                    inline_skips.append(tag)
             elif closing and inline_skips and tag in inline_skips:
                 del inline_skips[len(inline_skips) - 1 - inline_skips[::-1].index(tag) :]
         elif tag in VOID or tag == "html":
             pass
         elif closing:
             inline_skips.clear()
+            if deeper.close(tag):
+                top.end_block()
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
+                    if depth < MAX_DEPTH:
+                        deeper.clear()
                     _close(stack, depth)
                     break
         else:
             inline_skips.clear()
-            ended, scope = IMPLIED_ENDS.get(tag, ({"p"}, CONTAINERS))
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in scope:
-                    break
-                if stack[depth].tag in ended:
-                    _close(stack, depth)
-                    break
+            if not deeper.tags:
+                _end_implied(stack, tag)
             top = stack[-1]
             top.end_block()
-            within = any(n.tag in CONTENT_TAGS for n in stack)
-            node = Node(tag, _is_skipped(tag, attributes, within))
-            if tag not in DROPPED:
+            node = Node(tag, _is_skipped(tag, attributes, _is_within(stack)))
+            # Below the greatest depth only an element without main text of its own gets a node.
+            apart = len(stack) < MAX_DEPTH or (len(stack) == MAX_DEPTH and (node.skipped or tag in DROPPED))
+            if tag not in DROPPED and apart:
                 top.parts.append(node)
             if tag in CONTENT_TAGS:
                 around[tag].append([n for n in stack if n.skipped])
@@ -153,7 +159,10 @@ def parse(page: str) -> Node:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, position)
                 position = end.end() if end else len(page)
             elif not attributes.endswith("/"):
-                stack.append(node)
+                if apart:
+                    stack.append(node)
+                else:
+                    deeper.open(tag)
     _close(stack, 0)
     for skipped in around.values():
         # Where one article stands free, those in skipped elements are links to others or comments.
@@ -163,6 +172,45 @@ def parse(page: str) -> Node:
     return root
 
 
+class _Deeper:
+    """Open elements below the greatest depth, which have no nodes."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.tags, self.counts = [], Counter()
+
+    def open(self, tag: str) -> None:
+        self.tags.append(tag)
+        self.counts[tag] += 1
+
+    def close(self, tag: str) -> bool:
+        """Ends the innermost such element of this name and those within it, if there is one."""
+        if not self.counts[tag]:
+            return False
+        while (last := self.tags.pop()) != tag:
+            self.counts[last] -= 1
+        self.counts[tag] -= 1
+        return True
+
+
+def _is_within(stack: list[Node]) -> bool:
+    """Whether an article or main element is open."""
+    return any(node.tag in CONTENT_TAGS for node in stack)
+
+
+def _end_implied(stack: list[Node], tag: str) -> None:
+    """Closes the element that an opening tag ends."""
+    ended, scope = IMPLIED_ENDS.get(tag, ({"p"}, CONTAINERS))
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth].tag in scope:
+            return
+        if stack[depth].tag in ended:
+            _close(stack, depth)
+            return
+
+
 def _close(stack: list[Node], depth: int) -> None:
     while len(stack) > depth:
         stack.pop().end_block()

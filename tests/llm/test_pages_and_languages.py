@@ -88,3 +88,25 @@ def test_held_out_texts_get_their_language(spark):
     assert sum(truth[r["doc_id"]] == r["lang_pred"] for r in held_out) >= 0.98 * len(held_out)
     nothing = language_id.identify_languages(table.where("lang is null")).collect()
     assert [r["lang_pred"] for r in nothing] == ["und"]
+
+
+@pytest.mark.parametrize("depth", [150, 1200, 100_000])
+def test_deeply_nested_pages_keep_their_text(spark, depth):
+    inner = "<div>" * depth + "deep <nav>menu</nav><p>text</p>" + "</div>" * depth
+    page = f"<div><article><h1>Title</h1>{inner}<p>World</p></article><div class='sidebar'>no</div></div>"
+    rows = spark.createDataFrame([(1, "http://a/1", page), (2, "http://a/2", "<article>plain</article>")], "page_id int, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(rows).collect()}
+    assert found == {1: "Title deep text World", 2: "plain"}
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><p class='f3 navy'>Hello</p><p>World</p></article>", "Hello World"),
+        ("<article><p>See <span class='side'>this</span> now</p></article>", "See this now"),
+        ("<p>See <b class='notice'>this</b> now</p>", "See this now"),
+        ("<p class='promontory'>Cape</p><div class='promo'>Buy</div><div class='navbar'>Home</div>", "Cape"),
+    ],
+)
+def test_class_names_are_read_as_whole_words(page, text):
+    assert html_extraction.main_text(page, None, None, None, frozenset()) == text
