@@ -149,8 +149,7 @@ def sync_directory(spark: SparkSession, base: str) -> DataFrame:
     Users are enabled accounts (account-control bit 2 clear); a contact's name
     is the display name, else given name and surname; its comment lists the
     title and account; one without a mail address is keyed by its name alone.  Computers are named by their first DNS label.  One
-    outcome row per entry and resource; contacts have no stored table, so
-    every new key is created.
+    outcome row per entry and resource.
     """
     rows = _entries(spark, base)
     e = first_values(rows, ["displayName", "givenName", "sn", "mail", "title", "sAMAccountName", "userAccountControl", "dNSHostName", "cn", "operatingSystem", "operatingSystemVersion", "description"])
@@ -163,8 +162,9 @@ def sync_directory(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.lower(trim_ws("mail")), F.lit("")).alias("email"),
         collapse_ws(F.concat_ws(" ", "title", F.concat(F.lit("("), F.col("sAMAccountName"), F.lit(")")))).alias("comments"),
     )
-    empty_contacts = contacts.sparkSession.createDataFrame([], "id bigint, name string, email string")
-    c_out = merge_outcomes(contacts, empty_contacts, ["name", "email"], ["source_url", "dn"], [], labels=LIVE, key_ok=~is_blank("name"))
+    stored_contacts = read_table(spark, base, "inv_records").where("resource = 'contacts'")
+    stored_contacts = stored_contacts.select("id", "name", F.coalesce(F.lower(trim_ws("scope")), F.lit("")).alias("email"))
+    c_out = merge_outcomes(contacts, stored_contacts, ["name", "email"], ["source_url", "dn"], [], labels=LIVE, key_ok=~is_blank("name"))
     comps = e.where(F.coalesce("is_computer", F.lit(False)))
     host = F.coalesce(F.when(~is_blank("dNSHostName"), trim_ws("dNSHostName")), trim_ws("cn"))
     os_text = collapse_ws(F.concat_ws(" ", "operatingSystem", "operatingSystemVersion"))

@@ -15,6 +15,7 @@ from invsync.functions.text import is_blank, slugify, title_case, trim_ws
 from invsync.operators.identity import new_id, with_ids
 from invsync.operators.keyed import flag_last, last_per_key, stored_by_key
 from invsync.operators.merge import LIVE, Compare, merge_outcomes
+from invsync.plans.ports import FABRIC_TYPES, type_of_code
 from invsync.sources.collections import RECORD_POS, records
 from invsync.sources.tables import read_table
 
@@ -209,6 +210,7 @@ def desired_interfaces(ifs: DataFrame) -> DataFrame:
         F.col("ifName").alias("if_name"),
         (F.lower(F.coalesce("adminState", F.lit(""))) == F.lit("up")).alias("enabled"),
         F.coalesce(F.col("ifDescr"), F.lit("")).alias("description"),
+        type_of_code(F.col("ifType"), FABRIC_TYPES).alias("type"),
     )
 
 
@@ -266,15 +268,16 @@ def merged_interfaces(outcomes: DataFrame, stored_ifs: DataFrame, sync_tag: str
     from invsync.plans.campus import union_tags
 
     w = outcomes.where(F.col("outcome").isin("created", "updated")).select(
-        "device_id", "if_name", "enabled", "description", "outcome"
+        "device_id", "if_name", "enabled", "description", "type", "outcome"
     )
     upd = w.where(F.col("outcome") == "updated").select(
-        "device_id", F.col("if_name").alias("name"), F.col("enabled").alias("_en"), F.col("description").alias("_de"), F.lit(True).alias("_w")
+        "device_id", F.col("if_name").alias("name"), F.col("enabled").alias("_en"), F.col("description").alias("_de"), F.col("type").alias("_ty"), F.lit(True).alias("_w")
     )
     kept = stored_ifs.join(upd, ["device_id", "name"], "left").select(
         *[
             F.when(F.col("_w"), F.col("_en")).otherwise(F.col("enabled")).alias("enabled") if c == "enabled"
             else F.when(F.col("_w"), F.col("_de")).otherwise(F.col("description")).alias("description") if c == "description"
+            else F.coalesce("_ty", "type").alias("type") if c == "type"
             else F.when(F.col("_w"), union_tags(F.col("tags"), F.array(F.lit(sync_tag)))).otherwise(F.col("tags")).alias("tags") if c == "tags"
             else F.col(c)
             for c in stored_ifs.columns
@@ -282,7 +285,7 @@ def merged_interfaces(outcomes: DataFrame, stored_ifs: DataFrame, sync_tag: str
     )
     new = w.where(F.col("outcome") == "created").select(
         new_id("interfaces", "device_id", "if_name").alias("id"), "device_id", F.lit(None).cast("bigint").alias("vm_id"),
-        F.col("if_name").alias("name"), F.lit(None).cast("string").alias("type"), "enabled",
+        F.col("if_name").alias("name"), "type", "enabled",
         F.lit(None).cast("string").alias("mac_address"), F.lit(None).cast("int").alias("mtu"), "description",
         F.lit(None).cast("string").alias("mode"), F.array().cast("array<int>").alias("tagged_vlans"),
         F.array(F.lit(sync_tag)).alias("tags"),

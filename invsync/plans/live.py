@@ -218,3 +218,16 @@ def clouds(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     stored = machine_trees.stored_tables(spark, base)
     stored["records"] = machine_trees.merged_prefixes(outcomes["prefixes"], stored["records"])
     return _write_tree(outcomes, stored, out_dir)
+
+
+def load_balancers(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge load balancers with their typed interfaces and self addresses."""
+    from invsync.plans import balancers, machine_trees
+
+    outcomes = {name: rows.checkpoint() for name, rows in balancers.balancer_tree(spark, base).items()}
+    stored = {name: read_table(spark, base, f"inv_{name}") for name in ("devices", "interfaces", "addresses")}
+    for name, table in balancers.merged_tables(outcomes, **stored).items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    for name, rows in outcomes.items():
+        _append_outcomes(machine_trees.outcome_rows({name: rows}).drop("object"), out_dir, name)
+    return {name: f"{out_dir}/{name}" for name in (*stored, "outcomes")}

@@ -26,6 +26,7 @@ SYNC_TAG = "Synced"
 DEVICE, MACHINE = "device", "virtual_machine"
 PORT_TYPES = {DEVICE: "dcim.interface", MACHINE: "virtualization.vminterface"}
 PORT_KEY = ["parent_type", "parent_id", "name"]
+PORT_FIELDS = ["type", "mac_address", "mode", "tagged_vlans"]
 TABLES = ["records", "devices", "interfaces", "addresses", "vdisks"]
 
 # A cluster is named after its site, a dash and its own short name.
@@ -85,19 +86,23 @@ def merge_tree(landed: Landed, stored: dict[str, DataFrame], machine_key: list[s
     return out
 
 
-def port_outcomes(ports: DataFrame, parents: DataFrame, interfaces: DataFrame) -> DataFrame:
-    """Interfaces of devices and of virtual machines, merged by parent and name."""
+def merge_ports(ports: DataFrame, parents: DataFrame, interfaces: DataFrame, fields: list[str]) -> DataFrame:
+    """Interfaces of devices and of virtual machines, merged by parent and name; ``fields`` are compared."""
     of_device = F.col("device_id").isNotNull()
     stored = interfaces.select(
-        "id", F.when(of_device, DEVICE).otherwise(MACHINE).alias("parent_type"), F.coalesce("device_id", "vm_id").alias("parent_id"),
-        "name", "type", "mac_address", "mode", "tagged_vlans",
+        "id", F.when(of_device, DEVICE).otherwise(MACHINE).alias("parent_type"), F.coalesce("device_id", "vm_id").alias("parent_id"), "name", *fields
     )
+    rules = {"mac_address": F.upper, "tagged_vlans": F.array_sort}
+    return merge_children(ports, parents, ["owner"], "interfaces", stored, PORT_KEY, [Compare(f, normalise=rules.get(f)) for f in fields])
+
+
+def port_outcomes(ports: DataFrame, parents: DataFrame, interfaces: DataFrame) -> DataFrame:
+    """Virtual interfaces with the VLANs that they carry, as a tagged trunk; without VLANs the stored ones stay."""
     has_vlans = F.size("tagged_vlans") > 0
     desired = ports.withColumns(
         {"type": F.lit("virtual"), "tagged_vlans": F.when(has_vlans, F.array_sort("tagged_vlans")), "mode": F.when(has_vlans, F.lit("tagged"))}
     )
-    compare = [Compare("type"), Compare("mac_address", normalise=F.upper), Compare("mode"), Compare("tagged_vlans", normalise=F.array_sort)]
-    return merge_children(desired, parents, ["owner"], "interfaces", stored, PORT_KEY, compare)
+    return merge_ports(desired, parents, interfaces, PORT_FIELDS)
 
 
 def address_outcomes(addresses: DataFrame, ports: DataFrame, stored: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def merged_tables(outcomes: dict[str, DataFrame], stored: dict[str, DataFrame])
     tables = {
         "records": apply_outcomes(apply_outcomes(stored["records"], clusters, ["scope"], SYNC_TAG), machines, ["scope", "status"], SYNC_TAG),
         "interfaces": apply_outcomes(
-            stored["interfaces"], ports.withColumns(parent), ["type", "mac_address", "mode", "tagged_vlans"], SYNC_TAG,
+            stored["interfaces"], ports.withColumns(parent), PORT_FIELDS, SYNC_TAG,
             {"enabled": F.lit(True), "tagged_vlans": F.coalesce("tagged_vlans", F.array())},
         ),
         "addresses": apply_outcomes(

@@ -121,15 +121,6 @@ def balancer_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("device_id", F.when(F.col("matches") == 1, F.col("stored_id")))
 
 
-def sync_load_balancers(spark: SparkSession, base: str) -> DataFrame:
-    """One device per load-balancer endpoint, with interfaces and self addresses."""
-    out = balancer_outcomes(spark, base)
-    ifs = attach_self_ips(spark, base)
-    return _rows(out, "devices", F.col("name")).unionByName(
-        ifs.select(F.lit("interfaces").alias("object"), F.col("name").alias("key"), F.lit("created").alias("outcome"))
-    )
-
-
 # Module attributes ----------------------------------------------------------------
 
 

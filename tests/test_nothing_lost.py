@@ -56,6 +56,7 @@ def test_statuses_follow_the_first_power_code(spark, scratch_dir):
 def test_user_without_mail_becomes_a_contact(spark, scratch_dir):
     attributes = {"objectClass": "user", "displayName": "Made Up", "userAccountControl": "512"}
     write_table(spark, scratch_dir, "directory_entries", [("ldap://x", "CN=m", a, 0, v) for a, v in attributes.items()])
+    write_table(spark, scratch_dir, "inv_records", [])
     write_table(spark, scratch_dir, "inv_devices", [])
     assert [(r["name"], r["outcome"]) for r in directory.sync_directory(spark, scratch_dir).collect()] == [("Made Up", "created")]
 
