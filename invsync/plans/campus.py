@@ -607,17 +607,23 @@ def hierarchy_roots(spark: SparkSession, base: str) -> DataFrame:
     return s.join(low, ["source_url", "depth"]).select("source_url", "id", "hierarchy", F.col("depth").cast("int"))
 
 
+def site_and_location(hierarchy: F.Column) -> tuple[F.Column, F.Column]:
+    """The third and fourth part of a path, title-cased where they are in a single case."""
+    parts = F.filter(F.split(hierarchy, "/"), lambda s: s != F.lit(""))
+
+    def recased(name: F.Column) -> F.Column:
+        return F.when(name.isNull(), name).when(is_single_case(name), title_case(name)).otherwise(name)
+
+    return recased(F.get(parts, 2)), recased(F.get(parts, 3))
+
+
 def split_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Site and location names from campus hierarchy paths."""
     h = records(spark, base, "sites").select(F.col("siteNameHierarchy").alias("hierarchy")).union(
         records(spark, base, "site_assignments").select(F.col("siteNameHierarchy").alias("hierarchy"))
     ).where(F.col("hierarchy").isNotNull()).distinct()
-    segs = F.filter(F.split("hierarchy", "/"), lambda s: s != F.lit(""))
-
-    def recase(c):
-        return F.when(c.isNull(), c).when(is_single_case(c), title_case(c)).otherwise(c)
-
-    return h.select("hierarchy", recase(F.get(segs, 2)).alias("site"), recase(F.get(segs, 3)).alias("location"))
+    site, location = site_and_location(F.col("hierarchy"))
+    return h.select("hierarchy", site.alias("site"), location.alias("location"))
 
 
 def standardize_hostnames(spark: SparkSession, base: str) -> DataFrame:

@@ -220,14 +220,28 @@ def clouds(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     return _write_tree(outcomes, stored, out_dir)
 
 
-def load_balancers(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
-    """Merge load balancers with their typed interfaces and self addresses."""
-    from invsync.plans import balancers, machine_trees
+def _write_devices(module, outcomes: dict[str, DataFrame], spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Write the device, interface and address tables that ``module`` merges from a tree's outcomes."""
+    from invsync.plans import machine_trees
 
-    outcomes = {name: rows.checkpoint() for name, rows in balancers.balancer_tree(spark, base).items()}
+    outcomes = {name: rows.checkpoint() for name, rows in outcomes.items()}
     stored = {name: read_table(spark, base, f"inv_{name}") for name in ("devices", "interfaces", "addresses")}
-    for name, table in balancers.merged_tables(outcomes, **stored).items():
+    for name, table in module.merged_tables(outcomes, **stored).items():
         table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     for name, rows in outcomes.items():
         _append_outcomes(machine_trees.outcome_rows({name: rows}).drop("object"), out_dir, name)
     return {name: f"{out_dir}/{name}" for name in (*stored, "outcomes")}
+
+
+def load_balancers(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge load balancers with their typed interfaces and self addresses."""
+    from invsync.plans import balancers
+
+    return _write_devices(balancers, balancers.balancer_tree(spark, base), spark, base, out_dir)
+
+
+def campus_network(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge placed campus devices with their interfaces and addresses, and set primary addresses."""
+    from invsync.plans import campus_tree
+
+    return _write_devices(campus_tree, campus_tree.campus_tree(spark, base), spark, base, out_dir)

@@ -157,14 +157,14 @@ def stored_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base, f"inv_{name}") for name in TABLES}
 
 
-# Hypervisors ------------------------------------------------------------------------
-
-
-def _within(source_url: str, owner: str) -> Column:
+def within_source(source_url: str, owner: str) -> Column:
     """A key of an object that its source numbers itself."""
     return F.when(F.col(owner).isNotNull(), F.concat_ws("\n", source_url, owner))
 
 
+# Hypervisors ------------------------------------------------------------------------
+
+
 def hypervisor_objects(spark: SparkSession, base: str) -> Landed:
     """Machines, hosts and their interfaces and disks, as hypervisors report them.
 
@@ -172,9 +172,9 @@ def hypervisor_objects(spark: SparkSession, base: str) -> Landed:
     report no addresses.
     """
     order = F.struct(*RECORD_POS).alias("ord")
-    vms = hypervisor_machines(collection_records(spark, base, "vms")).select(order, _within("source_url", "vm_id").alias("owner"), "name", "cluster", "status")
+    vms = hypervisor_machines(collection_records(spark, base, "vms")).select(order, within_source("source_url", "vm_id").alias("owner"), "name", "cluster", "status")
     guest = virtualization.labelled_nics(spark, base).select(
-        order, _within("source_url", "vm_id").alias("owner"), F.coalesce(nonblank("label"), nonblank("network"), nonblank("mac")).alias("name"),
+        order, within_source("source_url", "vm_id").alias("owner"), F.coalesce(nonblank("label"), nonblank("network"), nonblank("mac")).alias("name"),
         F.col("mac").alias("mac_address"), F.array_compact(F.array("vlan_id")).alias("tagged_vlans"),
     )
     key = ["source_url", "host_id", "device"]
@@ -189,7 +189,7 @@ def hypervisor_objects(spark: SparkSession, base: str) -> Landed:
         F.lit("Unknown").alias("site"), F.lit("Hypervisor Host").alias("role"), F.lit("active").alias("status"),
     )
     disks = virtualization.desired_disks(records(spark, base, "vm_disks")).select(
-        order, _within("source_url", "vm_id").alias("owner"), "name", "size", "description"
+        order, within_source("source_url", "vm_id").alias("owner"), "name", "size", "description"
     )
     none = guest.where(F.lit(False)).select("ord", "owner", F.col("name").alias("port"), F.col("name").alias("address"))
     return Landed(vms, guest.unionByName(host), none, disks, hosts)

@@ -172,31 +172,6 @@ def merge_module_attributes(spark: SparkSession, base: str) -> DataFrame:
 # Composite pipelines --------------------------------------------------------------
 
 
-def sync_campus_network(spark: SparkSession, base: str) -> DataFrame:
-    """Campus devices, interfaces, addresses and primary-address elections."""
-    from invsync.plans import campus
-
-    devices = campus.desired_devices(records(spark, base, "campus_devices"))
-    dev = merge_outcomes(
-        devices, read_table(spark, base, "inv_devices").select("id", "serial", "name", "status"),
-        campus.DEVICE_KEY, RECORD_POS, [Compare("status")], labels=LIVE,
-    )
-    ifs = campus.plan_interfaces(
-        campus.preview_devices(devices, read_table(spark, base, "inv_devices")),
-        records(spark, base, "campus_interfaces"), read_table(spark, base, "inv_interfaces"),
-    )
-    live = F.create_map(*[F.lit(x) for pair in (("would_create", "created"), ("would_update", "updated"), ("would_noop", "noop")) for x in pair])
-    ifs = ifs.withColumn("outcome", F.coalesce(live[F.col("outcome")], F.col("outcome")))
-    addrs = campus.ip_assignments(spark, base)
-    prim = campus.elect_primary_ips(spark, base).where(F.col("primary_ip4").isNotNull())
-    return (
-        _rows(dev, "devices", F.concat_ws("/", "serial", "name"))
-        .unionByName(_rows(ifs, "interfaces", F.concat_ws("/", "device_id", "port_name")))
-        .unionByName(_rows(addrs, "ip_addresses", F.col("address")))
-        .unionByName(prim.select(F.lit("primary_ip4").alias("object"), F.col("device_id").alias("key"), F.lit("elected").alias("outcome")))
-    )
-
-
 def sync_server_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Servers by (serial, name), placement filled only where missing, and
     memory and power supplies as inventory items."""

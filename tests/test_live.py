@@ -62,6 +62,7 @@ def changes(spark, path: str) -> dict:
         (live.campus_devices, {"inv_devices": "devices"}),
         (live.hypervisors, {"inv_records": "records", "inv_devices": "devices", "inv_interfaces": "interfaces", "inv_vdisks": "vdisks"}),
         (live.clouds, {"inv_records": "records", "inv_interfaces": "interfaces", "inv_addresses": "addresses", "inv_vdisks": "vdisks"}),
+        (live.campus_network, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_addresses": "addresses"}),
         (live.load_balancers, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_addresses": "addresses"}),
         (live.replicated_inventory, {"inv_records": "records", "inv_vlans": "vlans", "inv_addresses": "addresses", "inv_devices": "devices"}),
     ],
