@@ -36,11 +36,12 @@ PREVIEW = {"created": "would_create", "updated": "would_update", "noop": "would_
 
 @dataclass(frozen=True)
 class Compare:
-    """One supplied field compared with its stored counterpart."""
+    """One supplied field compared with its stored counterpart; with ``only_blank``, a stored value stays."""
 
     field: str
     stored: str | None = None
     normalise: Callable[[Column], Column] | None = None
+    only_blank: bool = False
 
     @property
     def stored_field(self) -> str:
@@ -83,7 +84,9 @@ def merge_outcomes(
     joined = valid.join(summary, list(keys), "left")
     change = F.lit(False)
     for c in compare:
-        change = change | differs(F.col(c.field), F.col(f"stored_{c.stored_field}"), c.normalise)
+        stored_value = F.col(f"stored_{c.stored_field}")
+        open_to_change = is_blank(stored_value.cast("string")) if c.only_blank else F.lit(True)
+        change = change | (open_to_change & differs(F.col(c.field), stored_value, c.normalise))
     outcome = (
         F.when(~F.col("is_last"), F.lit("skipped"))
         .when(F.col("matches") >= 2, F.lit("error"))

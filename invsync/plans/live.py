@@ -159,6 +159,25 @@ def server_components(spark: SparkSession, base: str, out_dir: str) -> dict[str,
     return {n: f"{out_dir}/{n}" for n in ["inventory_item_roles", "inventory_items", "manufacturers", "module_types", "module_bays", "modules", "power_ports"]}
 
 
+def servers(spark: SparkSession, base: str, out_dir: str, as_modules: bool = False) -> dict[str, str]:
+    """Merge servers with their interfaces and components: inventory items, or modules with their types and power ports."""
+    from invsync.plans import machine_trees, server_tree
+
+    stored = server_tree.stored_tables(spark, base)
+    tree = server_tree.module_tree if as_modules else server_tree.inventory_tree
+    outcomes = {name: rows.checkpoint() for name, rows in tree(server_tree.landed_servers(spark, base).checkpoint(), stored).items()}
+    tables = server_tree.merged_tables(outcomes, stored)
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    for name, rows in outcomes.items():
+        _append_outcomes(machine_trees.outcome_rows({name: rows}).drop("object"), out_dir, name)
+    return {name: f"{out_dir}/{name}" for name in (*tables, "outcomes")}
+
+
+def server_modules(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    return servers(spark, base, out_dir, as_modules=True)
+
+
 def region_tree(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     """Write the region tree level by level, so that parents stand before their children, the regions
     on or below a cycle, and the stored records with new regions and parents."""

@@ -144,7 +144,9 @@ def merged_tables(outcomes: dict[str, DataFrame], stored: dict[str, DataFrame])
 
 def outcome_rows(outcomes: dict[str, DataFrame]) -> DataFrame:
     """One row per object: ``object, key, id, parent_id, outcome, reason``."""
-    keys = {"interfaces": F.concat_ws("/", "parent_name", "name"), "ip_addresses": F.col("address"), "virtual_disks": F.concat_ws("/", "parent_name", "name")}
+    below_parent = ["interfaces", "virtual_disks", "inventory_items", "modules", "power_ports"]
+    keys = {name: F.concat_ws("/", "parent_name", "name") for name in below_parent}
+    keys |= {"ip_addresses": F.col("address"), "module_types": F.concat_ws("/", "manufacturer", "model")}
     rows = None
     for name, frame in outcomes.items():
         parent = F.col("parent_id") if "parent_id" in frame.columns else F.lit(None).cast("bigint")

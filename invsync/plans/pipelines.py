@@ -172,53 +172,6 @@ def merge_module_attributes(spark: SparkSession, base: str) -> DataFrame:
 # Composite pipelines --------------------------------------------------------------
 
 
-def sync_server_inventory(spark: SparkSession, base: str) -> DataFrame:
-    """Servers by (serial, name), placement filled only where missing, and
-    memory and power supplies as inventory items."""
-    from invsync.plans import servers
-
-    d = servers.desired_servers(servers.nodes(spark, base))
-    stored = read_table(spark, base, "inv_devices").select("id", "serial", "name")
-    dev = merge_outcomes(d, stored, ["serial", "name"], RECORD_POS, [], labels=LIVE)
-    fill = servers.merge_if_missing(spark, base).select(
-        F.lit("placement").alias("object"), F.col("id").cast("string").alias("key"),
-        F.when(F.col("changed"), F.lit("updated")).otherwise(F.lit("noop")).alias("outcome"),
-    )
-    items = servers.merge_inventory_items(spark, base).select(
-        F.lit("inventory_items").alias("object"), F.concat_ws("/", "device", "name").alias("key"), F.lit("created").alias("outcome")
-    )
-    ports = servers.flatten_ports(spark, base).select(
-        F.lit("interfaces").alias("object"),
-        F.concat_ws("/", "uuid", F.col("card_pos").cast("string"), F.col("port_pos").cast("string")).alias("key"),
-        F.lit("created").alias("outcome"),
-    )
-    return _rows(dev, "devices", F.concat_ws("/", "serial", "name")).unionByName(fill).unionByName(items).unionByName(ports)
-
-
-def sync_server_modules(spark: SparkSession, base: str) -> DataFrame:
-    """Servers with components as installed modules, ensuring manufacturers,
-    bays and module types first."""
-    from invsync.plans import servers
-
-    modules = servers.merge_modules(spark, base)
-    dims = servers.module_dimensions(modules)
-    rows = [
-        dims["manufacturers"].select(F.lit("manufacturers").alias("object"), F.col("slug").alias("key"), F.lit("ensured").alias("outcome")),
-        dims["module_types"].select(F.lit("module_types").alias("object"), F.concat_ws("/", "manufacturer", "model").alias("key"), F.lit("ensured").alias("outcome")),
-        dims["module_bays"].select(F.lit("module_bays").alias("object"), F.concat_ws("/", "device", "name").alias("key"), F.lit("ensured").alias("outcome")),
-        modules.select(F.lit("modules").alias("object"), F.concat_ws("/", "device", "module_bay").alias("key"), F.lit("created").alias("outcome")),
-        merge_module_attributes(spark, base).select(
-            F.lit("module_type_attributes").alias("object"), F.col("model").alias("key"),
-            F.when(F.col("changed"), F.lit("updated")).otherwise(F.lit("noop")).alias("outcome"),
-        ),
-        servers.derive_power_ports(spark, base).select(F.lit("power_ports").alias("object"), F.concat_ws("/", "device", "name").alias("key"), F.lit("created").alias("outcome")),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def sync_walked_devices(spark: SparkSession, base: str) -> DataFrame:
     """Walked routers and hosts merged into devices by name, with interfaces
     typed by rules and addresses merged by CIDR."""

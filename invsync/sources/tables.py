@@ -6,6 +6,7 @@ drifted export and lets Catalyst prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -58,6 +59,11 @@ SCHEMAS["inv_records"] = (
     "id bigint, resource string, name string, slug string, scope string, status string, description string, tags array<string>"
 )
 SCHEMAS["inv_module_types"] = "id bigint, manufacturer string, model string, profile string, attributes string"
+SCHEMAS["inv_inventory_items"] = "id bigint, device_id bigint, name string, role string, part_id string, serial string, tags array<string>"
+SCHEMAS["inv_modules"] = (
+    "id bigint, device_id bigint, module_bay string, module_type string, manufacturer string, serial string, status string"
+)
+SCHEMAS["inv_power_ports"] = "id bigint, device_id bigint, name string, type string, tags array<string>"
 
 
 def table_path(base: str, name: str) -> str:
@@ -67,3 +73,13 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One landed or stored table under ``base``, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+
+
+def read_table_if_written(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A stored table that only a sync writes; it has no rows before the first run."""
+    try:
+        return read_table(spark, base, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS[name])

@@ -64,6 +64,11 @@ def changes(spark, path: str) -> dict:
         (live.clouds, {"inv_records": "records", "inv_interfaces": "interfaces", "inv_addresses": "addresses", "inv_vdisks": "vdisks"}),
         (live.campus_network, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_addresses": "addresses"}),
         (live.load_balancers, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_addresses": "addresses"}),
+        (live.servers, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_inventory_items": "inventory_items"}),
+        (
+            live.server_modules,
+            {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_module_types": "module_types", "inv_modules": "modules", "inv_power_ports": "power_ports"},
+        ),
         (live.replicated_inventory, {"inv_records": "records", "inv_vlans": "vlans", "inv_addresses": "addresses", "inv_devices": "devices"}),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
