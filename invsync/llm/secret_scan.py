@@ -4,11 +4,13 @@ passwords that would take many guesses.
 Fixed patterns find the first three kinds.  Whole values that stand in a credential
 context are also scored by the cost of guessing them, which finds passwords of any
 characters and leaves placeholders such as "changeme" alone.  Where a fixed pattern
-knows only the beginning of such a value, masking still covers all of it.
+knows only the beginning of such a value, masking still covers all of it.  The bodies
+of private keys are found by their headings.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 
 from invsync.llm.guess_cost import guess_bits
 
-KINDS = ("assign", "access", "hex", "guess")
+FIXED_KINDS = ("assign", "access", "hex")
+KINDS = (*FIXED_KINDS, "guess", "key")
 MIN_GUESS_BITS = 30.0
 MASK = "[secret]"
 
@@ -33,7 +36,11 @@ _HEX = re.compile(rb"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
     rb"""(?:(?i:password|passwd|passphrase|passcode|passwort|pwd|secret|credentials?|token|api[_-]?key)"""
     rb"""|(?<![A-Za-z])(?i:pass|auth)|(?<=[a-z])(?:Pass|Auth))["']?\x20*(?:=>|[:=])\x20*|(://)[^\s/:@]*:"""
+    rb"""|(?i:authorization["']?\x20*[:=]\x20*["']?(?:bearer|basic)\x20+)"""
 )
+_PRIVATE_KEY = re.compile(rb"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----([A-Za-z0-9+/=\s]{20,})")
+# "The secret: patience and care" goes on as prose; a credential stands alone or has other characters.
+_PROSE = re.compile(r":\x20[a-z]+(?:,?\x20[a-z]+){2}")
 _QUOTED = re.compile(rb"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)')""")
 # Separators, brackets and quotes belong to a value where more of it follows, but not another name or a tag.
 _BARE = re.compile(
@@ -68,25 +75,42 @@ def _credential_value(raw: bytes, context: re.Match) -> tuple[int, int] | None:
 
 
 def _byte_spans(raw: bytes) -> list[Span]:
+    """Findings by start and kind, in bytes.
+
+    Both the values in credential contexts and the findings of each fixed pattern come in order
+    and without overlaps, so one pass meets each finding next to the values that touch it."""
     lower = raw.lower()
-    fixed = [(m.start(), 0, m.end(), m.start(1)) for m in _ASSIGN.finditer(lower) if m.end(1) - m.start(1) >= 6]
-    fixed += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(raw) if m.end() - m.start() >= 20]
-    fixed += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(raw)]
-    found = [Span(*s, s[2]) for s in fixed]
+    fixed = [
+        [Span(m.start(), 0, m.end(), m.start(1), m.end()) for m in _ASSIGN.finditer(lower) if m.end(1) - m.start(1) >= 6],
+        [Span(m.start(), 1, m.end(), m.start(), m.end()) for m in _ACCESS.finditer(raw) if m.end() - m.start() >= 20],
+        [Span(m.start(), 2, m.end(), m.start(), m.end()) for m in _HEX.finditer(raw)],
+    ]
+    found = [Span(m.start(1), 4, m.end(1), m.start(1), m.end(1)) for m in _PRIVATE_KEY.finditer(raw)]
+    reached = [0] * len(fixed)
     position = 0 if b":" in raw or b"=" in raw else len(raw)
     while context := _CONTEXT.search(raw, position):
         position = context.end()
         if not (place := _credential_value(raw, context)):
             continue
         start, end = place
-        if not any(s.start <= start and end <= s.end for s in found):
-            found = [s._replace(stop=max(s.stop, end)) if start < s.end and s.value < end else s for s in found]
+        touching = []
+        for kind, spans in enumerate(fixed):
+            while reached[kind] < len(spans) and spans[reached[kind]].end <= start:
+                reached[kind] += 1
+            at = reached[kind]
+            while at < len(spans) and spans[at].start < end:
+                touching.append((spans, at))
+                at += 1
+        if not any(spans[at].start <= start and end <= spans[at].end for spans, at in touching):
+            for spans, at in touching:
+                if spans[at].value < end:
+                    spans[at] = spans[at]._replace(stop=max(spans[at].stop, end))
             if guess_bits(raw[start:end].decode()) < MIN_GUESS_BITS:
                 # An easy value may hold another context.
                 continue
             found.append(Span(start, 3, end, start, end))
         position = end
-    return sorted(found)
+    return sorted(itertools.chain(found, *fixed))
 
 
 def secret_spans(text: str | None) -> list[Span]:
@@ -95,14 +119,18 @@ def secret_spans(text: str | None) -> list[Span]:
     found = _byte_spans(raw)
     if not found or len(raw) == len(text):
         return found
-    place = lambda byte: len(raw[:byte].decode())
-    return [Span(place(s.start), s.kind, place(s.end), place(s.value), place(s.stop)) for s in found]
+    places, last, characters = {}, 0, 0
+    for byte in sorted({b for s in found for b in (s.start, s.end, s.value, s.stop)}):
+        characters += len(raw[last:byte].decode())
+        places[byte], last = characters, byte
+    return [Span(places[s.start], s.kind, places[s.end], places[s.value], places[s.stop]) for s in found]
 
 
 def mask_secrets(text: str) -> str:
-    """The text with each secret value replaced by a fixed mark."""
+    """The text with each secret value replaced by a fixed mark; prose after a credential's name stays."""
     out, done = [], 0
-    for value, end in sorted((s.value, s.stop) for s in secret_spans(text)):
+    is_prose = lambda s: s.kind in (0, 3) and _PROSE.match(text, s.value - 2)
+    for value, end in sorted((s.value, s.stop) for s in secret_spans(text) if not is_prose(s)):
         if value >= done:
             out += [text[done:value], MASK]
         done = max(done, end)
@@ -134,8 +162,8 @@ def span_digest(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return find_secrets(docs, doc_id, text).select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
-        F.sha2(named(F.filter("spans", lambda s: s["kind"] != "guess")), 256).alias("base_sha256"),
+        *[count(kind).alias(f"n_{kind}") for kind in FIXED_KINDS],
+        F.sha2(named(F.filter("spans", lambda s: s["kind"].isin(*FIXED_KINDS))), 256).alias("base_sha256"),
         named(F.col("spans")).alias("spans"),
         count("guess").alias("n_guess"),
     )

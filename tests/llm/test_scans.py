@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -70,6 +71,9 @@ def test_hard_passwords_are_found_and_placeholders_are_not():
         ("dbPass=v#9Lq,x7)Tz@1, compass: northwestern", "dbPass=[secret], compass: northwestern"),
         ("password=changeme!now ok", "password=[secret] ok"),
         ("https://b:v9@Lq!x7Tz@host/?token=abcdef12&user=b", "https://b:[secret]@host/?token=[secret]&user=b"),
+        ("The secret: kindness and patience. Token: abcdefgh", "The secret: kindness and patience. Token: [secret]"),
+        ("Authorization: Bearer v9.Lq-x7Tz_1 ok", "Authorization: Bearer [secret] ok"),
+        ("-----BEGIN RSA PRIVATE KEY-----\nMIIEabcdefghijklmnopq==\n-----END", "-----BEGIN RSA PRIVATE KEY-----[secret]-----END"),
         ("pwd: ${FROM_ENV} pwd: $DB_PASS token=[REDACTED]", "pwd: ${FROM_ENV} pwd: $DB_PASS token=[REDACTED]"),
     ],
 )
@@ -77,6 +81,18 @@ def test_values_are_masked_whole(text, masked):
     assert secret_scan.mask_secrets(text) == masked
 
 
+def test_time_grows_with_the_number_of_secrets():
+    """Ten times the secrets take about ten times as long, also beside letters of several bytes."""
+
+    def seconds(count: int) -> float:
+        text = "é pwd=v#9Lq!x7Tz token=abcdef12 " * count
+        began = time.process_time()
+        assert len(secret_scan.secret_spans(text)) == 2 * count
+        return time.process_time() - began
+
+    assert min(seconds(5000) for _ in range(3)) < 25 * min(seconds(500) for _ in range(3))
+
+
 def test_masking_keeps_all_documents(spark):
     docs = spark.createDataFrame([(1, "token=abcdef99 ok", 17), (2, None, None), (3, "plain", 5)], "doc_id bigint, text string, n_chars bigint")
     masked = {r["doc_id"]: (r["text"], r["n_chars"]) for r in secret_scan.mask_documents(docs).collect()}
