@@ -6,6 +6,8 @@ radio interface in place of the fetched ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,14 +91,19 @@ def sync_campus_network(spark: SparkSession, base: str) -> DataFrame:
     return outcome_rows(campus_tree(spark, base))
 
 
-def merged_tables(outcomes: dict[str, DataFrame], devices: DataFrame, interfaces: DataFrame, addresses: DataFrame) -> dict[str, DataFrame]:
+def merged_tables(
+    outcomes: dict[str, DataFrame], devices: DataFrame, interfaces: DataFrame, addresses: DataFrame,
+    device_fields: Sequence[str] = ("status", *PLACE), port_fields: Sequence[str] = PORT_FIELDS,
+) -> dict[str, DataFrame]:
     """The stored tables after the merge, with primary addresses set, and cleared where an address moved away."""
-    new = {"device_type": F.lit("Unknown"), "manufacturer": F.lit("Unknown"), "custom_fields": F.create_map(), "last_updated": F.current_timestamp()}
+    unknown = ("device_type", "manufacturer", "site")
+    new = {c: F.coalesce(c, F.lit("Unknown")) if c in outcomes["devices"].columns else F.lit("Unknown") for c in unknown}
+    new |= {"custom_fields": F.create_map(), "last_updated": F.current_timestamp()}
     ports = outcomes["interfaces"].withColumn("device_id", F.col("parent_id"))
     fields = ["assigned_object_type", "assigned_object_id"]
     tables = {
-        "devices": apply_outcomes(devices, outcomes["devices"], ["status", *PLACE], SYNC_TAG, new),
-        "interfaces": apply_outcomes(interfaces, ports, PORT_FIELDS, SYNC_TAG, {"tagged_vlans": F.array()}),
+        "devices": apply_outcomes(devices, outcomes["devices"], device_fields, SYNC_TAG, new),
+        "interfaces": apply_outcomes(interfaces, ports, port_fields, SYNC_TAG, {"tagged_vlans": F.array()}),
         "addresses": apply_outcomes(addresses, outcomes["ip_addresses"], fields, SYNC_TAG, {"status": F.lit("active")}),
     }
     # The pointers follow the written addresses and interfaces, which are read several times for them.

@@ -264,3 +264,10 @@ def campus_network(spark: SparkSession, base: str, out_dir: str) -> dict[str, st
     from invsync.plans import campus_tree
 
     return _write_devices(campus_tree, campus_tree.campus_tree(spark, base), spark, base, out_dir)
+
+
+def walked_devices(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
+    """Merge walked routers and hosts with their interfaces and addresses, and set primary addresses."""
+    from invsync.plans import walk_tree
+
+    return _write_devices(walk_tree, walk_tree.stored_walk_tree(spark, base), spark, base, out_dir)

@@ -1,9 +1,4 @@
-"""End-to-end source pipelines and the operators they compose.
-
-Each pipeline returns one outcome row per object it would write:
-``object, key, outcome``.  They compose the per-domain jobs, so every step's
-semantics live in one place.
-"""
+"""Steps that several syncs share: details laid over listed records, tags, load balancers and module attributes."""
 
 from __future__ import annotations
 
@@ -12,18 +7,11 @@ from pyspark.sql import functions as F
 
 from invsync.functions.text import is_blank, trim_ws
 from invsync.operators.keyed import last_per_key
-from invsync.operators.merge import LIVE, Compare, merge_outcomes
+from invsync.operators.merge import Compare, merge_outcomes
 from invsync.sources.collections import RECORD_POS, records
 from invsync.sources.landed import collection_records, vstr
 from invsync.sources.tables import read_table
 
-OUTCOME = ["object", "key", "outcome"]
-
-
-def _rows(df: DataFrame, obj: str, key: Column, outcome: str = "outcome") -> DataFrame:
-    return df.select(F.lit(obj).alias("object"), key.cast("string").alias("key"), F.col(outcome).alias("outcome"))
-
-
 # Details and tags -----------------------------------------------------------------
 
 
@@ -167,30 +155,3 @@ def merge_module_attributes(spark: SparkSession, base: str) -> DataFrame:
     has = F.size(F.col("attributes")) > 0
     changed = has & ~attributes_equal(F.col("attributes"), F.col("stored_attributes"))
     return j.select("model", changed.alias("changed"), F.when(changed, F.to_json("attributes")).alias("payload"))
-
-
-# Composite pipelines --------------------------------------------------------------
-
-
-def sync_walked_devices(spark: SparkSession, base: str) -> DataFrame:
-    """Walked routers and hosts merged into devices by name, with interfaces
-    typed by rules and addresses merged by CIDR."""
-    from invsync.plans import walk
-
-    w = read_table(spark, base, "oid_walk")
-    d = walk.devices_from_walk(w).withColumn("status", F.lit("active"))
-    stored = read_table(spark, base, "inv_devices")
-    dev = merge_outcomes(d, stored.select("id", "name", "status"), ["name"], ["host"], [Compare("status")], labels=LIVE)
-    ifs = walk.interfaces_from_walk(w)
-    dev_ids = dev.select("host", "outcome", F.when(F.col("matches") == 1, F.col("stored_id")).alias("device_id"))
-    s_ifs = read_table(spark, base, "inv_interfaces").where(F.col("device_id").isNotNull()).groupBy("device_id", "name").agg(F.count(F.lit(1)).alias("n"))
-    i = ifs.join(dev_ids.withColumnRenamed("outcome", "parent"), "host").join(s_ifs, ["device_id", "name"], "left")
-    i_out = F.when(F.col("parent").isin("error", "skipped"), F.lit("skipped")).when(F.col("n").isNull(), F.lit("created")).otherwise(F.lit("noop"))
-    addrs = walk.addresses_from_walk(w, ifs).where(~F.col("cidr").rlike(r"^169\.254\."))
-    s_addr = read_table(spark, base, "inv_addresses").groupBy(F.col("address").alias("cidr")).agg(F.count(F.lit(1)).alias("n"))
-    a = addrs.join(s_addr, "cidr", "left")
-    return (
-        _rows(dev, "devices", F.col("name"))
-        .unionByName(i.select(F.lit("interfaces").alias("object"), F.concat_ws("/", "host", "name").alias("key"), i_out.alias("outcome")))
-        .unionByName(a.select(F.lit("ip_addresses").alias("object"), F.col("cidr").alias("key"), F.when(F.col("n").isNull(), F.lit("created")).otherwise(F.lit("noop")).alias("outcome")))
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invsync.functions.text import canonical_vendor, collapse_ws, is_blank, slugify, trim_ws, trimmed_or_null
-from invsync.operators.keyed import flag_first, flag_last, stored_by_key
+from invsync.operators.keyed import flag_first, flag_last
 from invsync.sources.collections import RECORD_POS, records
 from invsync.sources.landed import varr, vlist, vstr
 from invsync.sources.tables import read_table

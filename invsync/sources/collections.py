@@ -52,8 +52,10 @@ FIELDS = {
 
 
 def records(spark: SparkSession, base: str, collection: str) -> DataFrame:
-    """``source_url, page, pos, fetched_at, rec`` plus every scalar field as text."""
+    """``source_url, page, pos, fetched_at, rec`` plus every scalar field as text; an unknown collection is an error."""
+    if collection not in FIELDS:
+        raise ValueError(f"unknown collection {collection!r}; known are {', '.join(sorted(FIELDS))}")
     recs = collection_records(spark, base, collection)
     return recs.select(
-        *RECORD_POS, "fetched_at", "rec", *[vstr(f).alias(f) for f in FIELDS.get(collection, [])]
+        *RECORD_POS, "fetched_at", "rec", *[vstr(f).alias(f) for f in FIELDS[collection]]
     )

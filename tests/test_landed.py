@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from invsync.sources import collections
 from invsync.sources.landed import load_landed_records, quarantined_pages
 from invsync.sources.tables import SCHEMAS
 
@@ -55,3 +57,8 @@ def test_records_keep_their_text(spark):
     (row,) = load_landed_records(df).select("record").collect()
     assert json.loads(row.record) == rec
     assert df.where(F.col("page") == 0).count() == 1
+
+
+def test_unknown_collection_is_an_error(spark, small_dir):
+    with pytest.raises(ValueError, match="unknown collection 'switchs'"):
+        collections.records(spark, small_dir, "switchs")

@@ -64,6 +64,7 @@ def changes(spark, path: str) -> dict:
         (live.clouds, {"inv_records": "records", "inv_interfaces": "interfaces", "inv_addresses": "addresses", "inv_vdisks": "vdisks"}),
         (live.campus_network, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_addresses": "addresses"}),
         (live.load_balancers, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_addresses": "addresses"}),
+        (live.walked_devices, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_addresses": "addresses"}),
         (live.servers, {"inv_devices": "devices", "inv_interfaces": "interfaces", "inv_inventory_items": "inventory_items"}),
         (
             live.server_modules,
