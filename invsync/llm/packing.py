@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,7 +28,9 @@ END_OF_DOCUMENT = 2
 NUMBER_GROUPS = 1 << 14
 # Once a task knows this many words, it forgets those that it has not met since the last time.
 KNOWN_WORDS = 500_000
-_FLUSH_BYTES = 4 << 20
+# Texts are encoded together until they reach this size, and new words in groups of this many.
+_CHUNK_BYTES = 8 << 20
+_GROUP_WORDS = 1000
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -52,18 +56,40 @@ class WordCoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [pack(f"<{len(e)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Each word's ids.  A group of words is one text for the tokenizer; a token is of the word that it starts in."""
+        for at in range(0, len(words), _GROUP_WORDS):
+            group = words[at : at + _GROUP_WORDS]
+            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            ids = pack(f"<{len(found)}I", *found.ids)
+            begins = np.cumsum([0, *(len(word) + 1 for word in group)])
+            cuts = 4 * np.searchsorted([start for start, _ in found.offsets], begins)
+            yield from (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; no text is null."""
         if not self.by_word:
-            return self._ids([text])[0]
-        words = text.replace("\n", " ").split(" ")
+            yield from (self._ids([text.as_py()])[0] for text in texts)
+            return
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known, self.older = {}, self.known
-        if new := set(words).difference(self.known):
-            self.known.update((word, self.older[word]) for word in new if word in self.older)
-            new = list(new.difference(self.older))
-            self.known.update(zip(new, self._ids(new)))
-        return b"".join(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        for lookup in (lambda missing: map(self.older.get, missing), self._word_ids):
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            for i, ids in zip(gaps, lookup([words[i] for i in gaps])):
+                if ids is not None:
+                    found[i] = self.known[words[i]] = ids
+        ids = pa.array(found, pa.large_binary()).take(places.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, "i8")[split.offsets.to_numpy()].tolist()
+        yield from (bytes(memoryview(data or b"")[start:stop]) for start, stop in pairwise(ends))
+
+    def encode(self, text: str) -> bytes:
+        """One text's ids."""
+        return next(self.encode_all(pa.array([text])))
 
 
 @lru_cache(2)
@@ -85,21 +111,20 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, last = _coder(tokenizer), np.array([end], "<u4").tobytes()
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
         for batch in batches:
-            owners, rows, size = [], [], 0
-            for i, value in enumerate(batch.column(1)):
-                ids = coder.encode(value.as_py()) + last
-                start = 0
-                for length in piece_lengths(len(ids) // 4, longest):
-                    owners.append(i)
-                    rows.append((start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4))
-                    start += length
-                size += len(ids)
-                if size >= _FLUSH_BYTES or i + 1 == len(batch):
-                    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
-                    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), *columns], names)
-                    owners, rows, size = [], [], 0
+            chunk = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype="i8") // _CHUNK_BYTES
+            for first, stop in pairwise([0, *np.flatnonzero(np.diff(chunk)) + 1, len(batch)]):
+                rows = []
+                for owner, ids in enumerate(coder.encode_all(batch.column(1)[first:stop]), first):
+                    ids += last
+                    start = 0
+                    for length in piece_lengths(len(ids) // 4, longest):
+                        rows.append((owner, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4))
+                        start += length
+                if rows:
+                    owners, *columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(owners), *columns], names)
 
     kind = dict(narrow.dtypes)["doc_id"]
     return narrow.mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -99,6 +100,25 @@ def test_forgotten_words_are_encoded_again(tokenizer, monkeypatch):
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_reach_the_tokenizer_in_groups(tokenizer):
+    coder = packing.WordCoder(tokenizer)
+    library = coder.tokenizer
+    coder.tokenizer = Mock(wraps=library)
+    odd = ["", "\u0301b", "e\u0301", "İ", "\u1112\u1161\u11ab", "\t", "a\r\u3000", "\u2003", "<|endoftext|>", "x<|endoftext|>y", "\x01", "😀's", "\u00a0"]
+    text = " ".join(f"{word}{odd[i % len(odd)]} {odd[i % 11]}" for i, word in enumerate(map(str, range(3000))))
+    assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    given = [call.args[0] for call in coder.tokenizer.method_calls]
+    assert sum(1 if isinstance(texts, str) else len(texts) for texts in given) < 10
+
+
+def test_pieces_do_not_depend_on_chunks(spark, tokenizer, monkeypatch):
+    texts = ["one two", "", "three " * 50, "four", "", "five six " * 9, "seven"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    expected = sorted(map(tuple, packing.token_pieces(docs, tokenizer).collect()))
+    monkeypatch.setattr(packing, "_CHUNK_BYTES", 20)
+    assert sorted(map(tuple, packing.token_pieces(docs, tokenizer).collect())) == expected
+
+
 def test_packed_pieces_restore_every_document(spark, tokenizer):
     texts = ["Hello  World", None, "", "naïve 😀 <b>", "word and more " * 5000, "Hello  World",
         "A\u0301 \u0301b ΟΔΟΣ ΟΔΟΣ. İ\x1cx\u3000y\r\nz <|endoftext|> it's\u00a0'S don't\t'll"]
